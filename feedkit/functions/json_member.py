@@ -34,7 +34,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MALFORMED = "malformed"
@@ -112,18 +112,77 @@ def _python_check(field: str):
                 values.append(v)
         return pd.DataFrame({"reason": reasons, "value": pd.array(values, dtype="Int64")})
 
-    return check
+    return check.asNondeterministic()
 
 
 def _count(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def integer_member(text: Column | str, field: str = "value") -> tuple[Column, Column]:
-    """``(outcome, value)`` for a JSON text column: outcome is one of ``OUTCOMES``,
-    value the member as BIGINT when the outcome is ``valid``, else NULL."""
+def _check_name(field: str) -> None:
     if not _NAME.match(field):
         raise ValueError(f"member name must be a plain identifier, got {field!r}")
+
+
+def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value: str) -> DataFrame:
+    """Add ``outcome`` and ``value`` columns for the JSON text column ``text``.
+
+    The work is staged in projections that each reuse an expensive column
+    several times (the parsed document, the member, the Python result), so the
+    optimizer keeps them apart and every row is parsed once. The Python check is
+    marked non-deterministic only so that no filter on the outcome is pushed
+    below it, which would run it a second time.
+    """
+    _check_name(field)
+    t = F.col(text)
+    parsed = df.withColumn("_doc", F.try_parse_json(t))
+    doc = F.col("_doc")
+    blanked = F.regexp_replace(t, _JSON_STRING, '""')
+    staged = parsed.withColumns(
+        {
+            "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)),
+            "_member": F.try_variant_get(doc, f"$.{field}", "variant"),
+            "_parsed": doc.isNotNull(),
+            "_maybe_trailing": (
+                ~F.rtrim(blanked).endswith("}")
+                | blanked.rlike(r"[}\]]\s*[^}\]\s]")
+                | (_count(blanked, "{") != _count(blanked, "}"))
+                | (_count(blanked, "[") != _count(blanked, "]"))
+            ),
+        }
+    ).drop("_doc")
+    routed = staged.withColumns(
+        {
+            "_member_type": F.schema_of_variant(F.col("_member")),
+            "_send": (~F.col("_parsed") & F.ltrim(t).startswith("{"))
+            | (F.col("_parsed") & F.col("_is_object") & F.col("_maybe_trailing")),
+        }
+    )
+    checked = routed.withColumn("_py", _python_check(field)(F.when(F.col("_send"), t)))
+    member_type = F.col("_member_type")
+    jvm_outcome = (
+        F.when(~F.col("_parsed") | ~F.col("_is_object"), F.lit(MALFORMED))
+        .when(F.col("_member").isNull(), F.lit(MISSING_FIELD))
+        .when(member_type == "VOID", F.lit(NULL_VALUE))
+        .when(member_type == "BIGINT", F.lit(VALID))
+        .otherwise(F.lit(NOT_INTEGER))
+    )
+    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(F.col("_member"), "$", "bigint"))
+    send = F.col("_send")
+    return checked.withColumns(
+        {
+            outcome: F.when(send, F.col("_py.reason")).otherwise(jvm_outcome),
+            value: F.when(send, F.col("_py.value")).otherwise(jvm_value),
+        }
+    ).drop("_member", "_parsed", "_is_object", "_maybe_trailing", "_member_type", "_send", "_py")
+
+
+def integer_member(text: Column | str, field: str = "value") -> tuple[Column, Column]:
+    """``(outcome, value)`` Columns for a JSON text column, for use inside one
+    projection: outcome is one of ``OUTCOMES``, value the member as BIGINT when
+    the outcome is ``valid``, else NULL. On a DataFrame, ``tag_integer_member``
+    gives the same result and parses each row only once."""
+    _check_name(field)
     t = F.col(text) if isinstance(text, str) else text
     doc = F.try_parse_json(t)
     top = F.schema_of_variant(doc)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedkit.functions.json_member import OUTCOMES, VALID, integer_member
+from feedkit.functions.json_member import OUTCOMES, VALID, tag_integer_member
+from feedkit.operators.partitioning import spread
 
 
 def tag_integer_records(
     df: DataFrame, *, text: str = "payload", field: str = "value", outcome: str = "outcome"
 ) -> DataFrame:
     """Add ``outcome`` (see ``feedkit.functions.json_member``) and the member's
-    BIGINT ``field`` to every row; the input columns are kept."""
-    o, v = integer_member(text, field)
-    return df.withColumns({outcome: o, field: v})
+    BIGINT ``field`` to every row; the input columns are kept. Parsing is the
+    expensive part, so input that arrives in fewer splits than task slots is
+    spread first."""
+    return tag_integer_member(spread(df), text, field, outcome, field)
 
 
 def valid_records(tagged: DataFrame, *, keep: tuple[str, ...] = ("id", "value", "received_at")) -> DataFrame:
