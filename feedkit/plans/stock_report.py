@@ -111,7 +111,15 @@ def stock_report(
         large_rows_distinct=True,
     )
     report = report_columns(pairs, markup_factor=markup_factor, high_above=high_above, medium_from=medium_from)
-    return report.orderBy(F.col("stock_level"), F.col("adjusted_price").desc()) if ordered else report
+    return report.orderBy(*report_order()) if ordered else report
+
+
+def report_order() -> list:
+    """Tier text ascending, then adjusted price descending. Ties may come in any
+    order; the pair columns break them, so a product with many rows at one
+    price is spread over the range partitions of the sort instead of landing in
+    one task (the rows are distinct, so the full key never ties)."""
+    return [F.col("stock_level"), F.col("adjusted_price").desc(), *[F.col(c) for c in PAIR_COLUMNS]]
 
 
 # The report's rows and order stated in SQL over the tables product_feed and
