@@ -8,6 +8,7 @@ lost. The folder is read from the session; the library never invents one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         sc = getattr(spark, "sparkContext", None)
         root = sc.getCheckpointDir() if sc is not None else None
+    if not root and sc is not None and sc.master.startswith("local"):
+        # One machine: every task shares its file system, so a fresh local folder serves.
+        root = tempfile.mkdtemp(prefix="feedkit-checkpoints-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor shares"

@@ -1,9 +1,17 @@
 """Read landed delimited text files as one row per line.
 
 Each file is read with Spark's text source, split by byte ranges across tasks.
-Line numbers are rebuilt without moving lines between tasks: every split counts
-its own lines, a small aggregate over the per-split counts (one row per split)
-gives each split its starting line number, and a join adds it back.
+Line numbers are rebuilt without moving any line between tasks:
+
+* every line gets a position from ``monotonically_increasing_id``: the task's
+  partition number in the upper bits and a running count below, so the lines
+  of one file split hold consecutive positions inside one partition;
+* one small aggregate gives each split its first position and line count, and a
+  window over the splits of each file (one row per split, never per line) gives
+  the lines in the file's earlier splits;
+* each line finds its split by partition number and position range in a
+  broadcast table of four numbers per split. The driver already holds one entry
+  per split to plan the scan, so this table has the same proven bound.
 """
 
 from __future__ import annotations
@@ -13,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_PARTITION_SHIFT = 33
+
 
 def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Rows ``(file_name, line_no, line, landed_at)`` for every line of ``paths``.
@@ -29,24 +39,22 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             F.col("value").alias("line"),
-            # Consecutive within a split, and a split is read by one task in order.
             F.monotonically_increasing_id().alias("pos"),
         )
     )
     splits = raw.groupBy("file_name", "block_start").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines")
     )
-    # One row per split: the window sorts a file's splits, never its lines.
     by_file = Window.partitionBy("file_name").orderBy("block_start")
     offsets = splits.select(
-        "file_name",
-        "block_start",
+        F.shiftright("first_pos", _PARTITION_SHIFT).alias("split_part"),
         "first_pos",
-        (F.sum("n_lines").over(by_file) - F.col("n_lines")).alias("lines_before"),
+        (F.col("first_pos") + F.col("n_lines") - 1).alias("last_pos"),
+        # line_no = pos + shift: lines in earlier splits, plus the position within this split
+        (F.sum("n_lines").over(by_file) - F.col("n_lines") - F.col("first_pos") + 1).alias("shift"),
     )
-    return raw.join(offsets, ["file_name", "block_start"]).select(
-        "file_name",
-        (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
-        "line",
-        "landed_at",
+    located = raw.withColumn("part", F.shiftright("pos", _PARTITION_SHIFT)).join(
+        F.broadcast(offsets),
+        (F.col("part") == F.col("split_part")) & F.col("pos").between(F.col("first_pos"), F.col("last_pos")),
     )
+    return located.select("file_name", (F.col("pos") + F.col("shift")).alias("line_no"), "line", "landed_at")

@@ -11,7 +11,7 @@ from feedkit.plans import squares
 from feedkit.sinks.rows import JsonFileSender, deliver_batches
 from feedkit.sources.files import read_landed_lines
 from feedkit.sources.tables import conform, read_table
-from tests.helpers import multiset
+from tests.helpers import multiset, plan_text
 
 T = dt.datetime(2024, 1, 1)
 
@@ -35,6 +35,15 @@ def test_landed_files_read_with_line_numbers(spark, out_dir):
     assert sorted(by_file["b.csv"]) == list(enumerate(b, start=1))
 
 
+def test_landed_lines_are_not_shuffled(spark, out_dir):
+    with open(os.path.join(out_dir, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("h\nx\n")
+    text = plan_text(read_landed_lines(spark, out_dir))
+    assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
+    # the only exchanges feed the per-split counts, never the lines themselves
+    assert "hashpartitioning(file_name" in text and "hashpartitioning(line" not in text
+
+
 def test_conform_casts_to_declared_types(spark):
     df = spark.createDataFrame([(1, 5, T, "extra")], "id INT, value INT, recorded_at TIMESTAMP_NTZ, other STRING")
     out = conform(df, schemas.READINGS)
