@@ -27,12 +27,24 @@ def strip_trailing_cr(line: Column | str) -> Column:
     return F.regexp_replace(_col(line), r"\r\z", "")
 
 
-def split_fields(line: Column | str, sep: str = ",") -> Column:
-    """Split on every occurrence of ``sep``, keeping empty fields; quotes mean nothing.
+def split_fields(line: Column | str, sep: str = ",", *, quoted: bool = False) -> Column:
+    """Split on every occurrence of ``sep``, keeping empty fields. A blank line
+    gives one empty field.
 
-    A blank line gives one empty field.
+    By default quotes mean nothing, as in the landed feed. With ``quoted=True``
+    a separator inside double quotes does not split, and quoted fields lose
+    their surrounding quotes, with ``""`` inside read as one quote (CSV rules).
     """
-    return F.split(_col(line), re.escape(sep), -1)
+    if not quoted:
+        return F.split(_col(line), re.escape(sep), -1)
+    outside_quotes = re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    fields = F.split(_col(line), outside_quotes, -1)
+    return F.transform(
+        fields,
+        lambda f: F.when(
+            f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        ).otherwise(f),
+    )
 
 
 def trim_white_space(c: Column | str) -> Column:

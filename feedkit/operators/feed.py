@@ -12,11 +12,14 @@ dedup runs before the cast, ``2`` and ``2.0`` stay two rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkit.functions.numeric import divide_by, scale, square
 from feedkit.functions.text import (
+    WHITE_SPACE,
     feed_number,
     feed_number_status,
     split_fields,
@@ -37,6 +40,16 @@ REJECT_REASONS = (TOO_MANY_FIELDS, NOT_NUMERIC)
 SOURCE = ("file_name", "line_no", "landed_at")
 
 
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Rename every column to its name without surrounding white space; names
+    that collide once trimmed raise."""
+    names = [re.sub(f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "", n) for n in df.columns]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"column names collide after trimming: {repeated}")
+    return df.toDF(*names)
+
+
 def is_header(line_no: Column | str = "line_no") -> Column:
     c = F.col(line_no) if isinstance(line_no, str) else line_no
     return c == 1

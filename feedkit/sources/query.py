@@ -25,3 +25,38 @@ def read_query(
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
     return spark.sql(query, args=dict(args) if args else None)
+
+
+def read_jdbc_query(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    *,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows of ``query`` run by an external database over JDBC.
+
+    With ``partition_column`` and bounds, Spark reads ``num_partitions`` ranges
+    of that column in parallel tasks. The JDBC source does not accept a query
+    together with a partition column, so the query is passed as a derived
+    table.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is None:
+        return reader.option("query", query).load()
+    if None in (lower_bound, upper_bound, num_partitions):
+        raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
+    return (
+        reader.option("dbtable", f"({query}) feedkit_query")
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower_bound))
+        .option("upperBound", str(upper_bound))
+        .option("numPartitions", str(num_partitions))
+        .load()
+    )

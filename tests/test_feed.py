@@ -182,3 +182,21 @@ def test_incremental_runs_survive_stops_and_redeliveries(spark, tables_dir, out_
     assert multiset(jobs.read_incremental_target(spark, target).collect()) == expected
     rejects = jobs.read_incremental_rejects(spark, target)
     assert multiset(rejects.collect()) == multiset(ops.rejects(full).collect())
+
+
+def test_quoted_split_option(spark):
+    from feedkit.functions.text import split_fields
+
+    df = spark.createDataFrame([('"f,g",4,z',), ('a,"say ""hi""",',), ("a,b,c",)], "line STRING")
+    got = [r.p for r in df.select(split_fields("line", quoted=True).alias("p")).collect()]
+    assert got == [["f,g", "4", "z"], ["a", 'say "hi"', ""], ["a", "b", "c"]]
+    plain = [r.p for r in df.select(split_fields("line").alias("p")).collect()]
+    assert plain[0] == ['"f', 'g"', "4", "z"]
+
+
+def test_trim_headers(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "` Column1 ` INT, `Column2\t` INT, Column3 INT")
+    assert ops.trim_headers(df).columns == ["Column1", "Column2", "Column3"]
+    clash = spark.createDataFrame([(1, 2)], "` a` INT, `a ` INT")
+    with pytest.raises(ValueError, match="collide"):
+        ops.trim_headers(clash)

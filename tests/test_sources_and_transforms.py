@@ -84,3 +84,12 @@ def test_batches_reach_the_sender(spark, out_dir):
     rows = spark.read.json(folder).collect()
     assert sorted(r.id for r in rows) == [0, 1, 2, 3, 4]
 
+
+
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    import pytest
+
+    from feedkit.sources.query import read_jdbc_query
+
+    with pytest.raises(ValueError, match="lower_bound"):
+        read_jdbc_query(spark, "jdbc:none://", "SELECT 1", partition_column="id")

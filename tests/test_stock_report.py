@@ -189,3 +189,11 @@ def test_plan_pushes_filters_and_prunes_without_cartesian_or_python(spark, table
     assert "GreaterThan(stock_quantity,30)" in text
     # the hot-key count reads only the columns it needs
     assert "ReadSchema: struct<product_id:bigint,stock_quantity:bigint>" in text
+
+
+def test_result_does_not_depend_on_partitioning(spark, tables_dir):
+    p = read_table(spark, tables_dir, "product_feed")
+    i = read_table(spark, tables_dir, "inventory")
+    base = multiset(report.stock_report(p, i, ordered=False).collect())
+    shuffled = report.stock_report(p.repartition(7), i.repartition(11), ordered=False, hot_rows=50)
+    assert multiset(shuffled.collect()) == base
