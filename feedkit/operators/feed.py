@@ -302,3 +302,54 @@ FROM (
   FROM feed_lines WHERE line_no = 1
 )
 """
+
+
+def delivery_report(feed: DataFrame) -> DataFrame:
+    """One row per delivery for the load report: whether its header is right,
+    how many data lines it has, how many are accepted or rejected per reason,
+    and how many distinct raw lines it accepted.
+
+    Header and data lines are counted in one pass with conditional counts; the
+    distinct count is planned by Spark as a dedup of (delivery, line) first.
+    """
+    names = header_names("line")
+    split = split_fields(strip_trailing_cr("line"))
+    cells = [F.get(split, i) for i in range(len(FEED_COLUMNS))]
+    n_fields = F.size(split)
+    status = feed_number_status(cells[1])
+    data = ~is_header()
+    too_many = data & (n_fields > len(FEED_COLUMNS))
+    not_numeric = data & ~too_many & (status == "not_numeric")
+    accepted = data & ~too_many & ~not_numeric
+    return feed.groupBy("file_name", "landed_at").agg(
+        F.coalesce(F.bool_and(F.when(is_header(), header_ok(names))), F.lit(False)).alias("header_ok"),
+        F.count_if(data).alias("data_lines"),
+        F.count_if(accepted).alias("accepted_lines"),
+        F.count_if(too_many).alias(TOO_MANY_FIELDS),
+        F.count_if(not_numeric).alias(NOT_NUMERIC),
+        F.count_distinct(F.when(accepted, F.struct(*[c.alias(n) for c, n in zip(cells, FEED_COLUMNS)]))).alias(
+            "distinct_accepted"
+        ),
+    )
+
+
+DELIVERY_REPORT_SQL = FEED_CELLS_SQL + r"""
+, headers AS (
+  SELECT file_name, landed_at,
+         bool_and(COALESCE(list_transform(string_split(line, ','),
+                  lambda x: regexp_replace(x, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'))
+                  = ['Column1', 'Column2', 'Column3'], false)) AS header_ok
+  FROM feed_lines WHERE line_no = 1 GROUP BY ALL
+), deliveries AS (SELECT DISTINCT file_name, landed_at FROM feed_lines)
+SELECT d.file_name, d.landed_at, COALESCE(h.header_ok, false) AS header_ok,
+       count(t.line_no) AS data_lines,
+       count(t.line_no) FILTER (WHERE t.reject_reason IS NULL) AS accepted_lines,
+       count(t.line_no) FILTER (WHERE t.reject_reason = 'too_many_fields') AS too_many_fields,
+       count(t.line_no) FILTER (WHERE t.reject_reason = 'not_numeric') AS not_numeric,
+       count(DISTINCT CASE WHEN t.reject_reason IS NULL
+                           THEN struct_pack(c1 := t.Column1, c2 := t.Column2, c3 := t.Column3) END) AS distinct_accepted
+FROM deliveries d
+LEFT JOIN headers h USING (file_name, landed_at)
+LEFT JOIN tagged t USING (file_name, landed_at)
+GROUP BY ALL
+"""

@@ -14,16 +14,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+from feedkit.session import spark_context
+
+
 def task_slots(df: DataFrame) -> int:
-    sc = getattr(df.sparkSession, "sparkContext", None)
+    sc = spark_context(df.sparkSession)
     return sc.defaultParallelism if sc is not None else 1
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """``df`` repartitioned round-robin to ``partitions`` (default: task slots)
-    when it has fewer partitions than that; otherwise ``df`` itself."""
+    when it has fewer partitions than that; otherwise ``df`` itself. Streaming
+    input, and sessions that cannot report partition counts, are left alone."""
     if df.isStreaming:
         return df
     want = partitions or task_slots(df)
-    have = df.rdd.getNumPartitions()
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        return df
     return df.repartition(want) if have < want else df

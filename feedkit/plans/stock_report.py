@@ -172,3 +172,47 @@ SELECT p.product_id, i.warehouse_location, i.stock_quantity, p.price,
        p.price * 1.1::DOUBLE AS adjusted_price
 FROM product_feed p JOIN inventory i ON p.product_id = i.product_id
 """
+
+
+def warehouse_code(c: str = "warehouse_location"):
+    """Warehouse code with case and surrounding spaces folded: ' wh-north-01 ' is WH-NORTH-01."""
+    return F.upper(F.trim(F.col(c)))
+
+
+def warehouse_stock_summary(
+    inventory: DataFrame, *, high_above: int = HIGH_ABOVE, medium_from: int = MEDIUM_FROM
+) -> DataFrame:
+    """Stock rows per warehouse and tier: how many rows, how many distinct
+    products, and the units they hold (NULL quantities count as rows but add no
+    units). Codes that differ only in case or surrounding spaces are one
+    warehouse; a NULL code is its own group.
+
+    One aggregate with partial results per task; the distinct product count is
+    planned by Spark as a dedup of (warehouse, tier, product) first, so a hot
+    product collapses inside each task before the shuffle.
+    """
+    return (
+        inventory.select(
+            warehouse_code().alias("warehouse"),
+            stock_level("stock_quantity", high_above=high_above, medium_from=medium_from).alias("stock_level"),
+            "product_id",
+            "stock_quantity",
+        )
+        .groupBy("warehouse", "stock_level")
+        .agg(
+            F.count(F.lit(1)).alias("stock_rows"),
+            F.countDistinct("product_id").alias("products"),
+            F.sum("stock_quantity").cast("decimal(38,0)").alias("units"),
+        )
+    )
+
+
+WAREHOUSE_STOCK_SUMMARY_SQL = """
+SELECT upper(trim(warehouse_location)) AS warehouse,
+       CASE WHEN stock_quantity > 100 THEN 'High Stock'
+            WHEN stock_quantity BETWEEN 50 AND 100 THEN 'Medium Stock'
+            ELSE 'Low Stock' END AS stock_level,
+       count(*) AS stock_rows, count(DISTINCT product_id) AS products,
+       CAST(sum(stock_quantity) AS DECIMAL(38,0)) AS units
+FROM inventory GROUP BY ALL
+"""

@@ -73,6 +73,10 @@ def price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.price_metrics(read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory"))
 
 
+def warehouse_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.warehouse_stock_summary(read_table(spark, tables_dir, "inventory"))
+
+
 def stock_report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report as JSON lines (the folder is replaced) and read it back."""
     out = fresh_folder(spark, "stock_report_json")
@@ -281,6 +285,10 @@ def feed_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.reject_counts(_feed(spark, tables_dir))
 
 
+def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.delivery_report(_feed(spark, tables_dir))
+
+
 def clean_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.rejects(_feed(spark, tables_dir))
 

@@ -14,11 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spark_context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark_context(spark)
     if not root:
-        sc = getattr(spark, "sparkContext", None)
         root = sc.getCheckpointDir() if sc is not None else None
     if not root and sc is not None and sc.master.startswith("local"):
         # One machine: every task shares its file system, so a fresh local folder serves.
@@ -40,7 +48,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame
     whose plan starts there, so a lost executor never recomputes the lineage."""
     spark = df.sparkSession
-    sc = getattr(spark, "sparkContext", None)
+    sc = spark_context(spark)
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)

@@ -200,3 +200,19 @@ def test_trim_headers(spark):
     clash = spark.createDataFrame([(1, 2)], "` a` INT, `a ` INT")
     with pytest.raises(ValueError, match="collide"):
         ops.trim_headers(clash)
+
+
+def test_delivery_report(spark):
+    df = feed(spark, ["a,1,x", "a,1,x", "a,1.0,x", "e,abc,z", '"f,g",4,z', ""]).unionByName(
+        feed(spark, ["b,2,y"], header="A,B,C", landed=LANDED + dt.timedelta(days=1))
+    )
+    got = {r.landed_at: r for r in ops.delivery_report(df).collect()}
+    first, second = got[LANDED], got[LANDED + dt.timedelta(days=1)]
+    assert (first.header_ok, first.data_lines, first.accepted_lines, first.too_many_fields, first.not_numeric,
+            first.distinct_accepted) == (True, 6, 4, 1, 1, 3)
+    assert (second.header_ok, second.data_lines, second.accepted_lines) == (False, 1, 1)
+
+
+def test_delivery_report_matches_sql(spark, tables_dir):
+    df = read_table(spark, tables_dir, "feed_lines")
+    assert multiset(ops.delivery_report(df).collect()) == multiset(duckdb_rows(tables_dir, ops.DELIVERY_REPORT_SQL))

@@ -197,3 +197,18 @@ def test_result_does_not_depend_on_partitioning(spark, tables_dir):
     base = multiset(report.stock_report(p, i, ordered=False).collect())
     shuffled = report.stock_report(p.repartition(7), i.repartition(11), ordered=False, hot_rows=50)
     assert multiset(shuffled.collect()) == base
+
+
+def test_warehouse_summary_matches_sql(spark, tables_dir):
+    got = report.warehouse_stock_summary(read_table(spark, tables_dir, "inventory")).collect()
+    assert multiset(got) == multiset(duckdb_rows(tables_dir, report.WAREHOUSE_STOCK_SUMMARY_SQL))
+
+
+def test_warehouse_summary_folds_codes(spark):
+    i = spark.createDataFrame(
+        [stock(pid=1, qty=120, wh="wh-1 "), stock(pid=1, qty=130, wh=" WH-1"), stock(pid=2, qty=None, wh="WH-1"),
+         stock(pid=3, qty=5, wh=None)],
+        schemas.INVENTORY,
+    )
+    got = {(r.warehouse, r.stock_level): (r.stock_rows, r.products, r.units) for r in report.warehouse_stock_summary(i).collect()}
+    assert got == {("WH-1", "High Stock"): (2, 1, 250), ("WH-1", "Low Stock"): (1, 1, None), (None, "Low Stock"): (1, 1, 5)}
