@@ -124,6 +124,33 @@ def _check_name(field: str) -> None:
         raise ValueError(f"member name must be a plain identifier, got {field!r}")
 
 
+def _maybe_trailing(text: Column) -> Column:
+    """True unless the text, with strings blanked, can only be one object: it
+    ends with ``}``, braces and brackets balance, and every closing bracket is
+    followed only by another closing bracket."""
+    blanked = F.regexp_replace(text, _JSON_STRING, '""')
+    return (
+        ~F.rtrim(blanked).endswith("}")
+        | blanked.rlike(r"[}\]]\s*[^}\]\s]")
+        | (_count(blanked, "{") != _count(blanked, "}"))
+        | (_count(blanked, "[") != _count(blanked, "]"))
+    )
+
+
+def _jvm_outcome(parsed: Column, is_object: Column, member: Column, member_type: Column) -> Column:
+    return (
+        F.when(~parsed | ~is_object, F.lit(MALFORMED))
+        .when(member.isNull(), F.lit(MISSING_FIELD))
+        .when(member_type == "VOID", F.lit(NULL_VALUE))
+        .when(member_type == "BIGINT", F.lit(VALID))
+        .otherwise(F.lit(NOT_INTEGER))
+    )
+
+
+def _send_to_python(text: Column, parsed: Column, is_object: Column, maybe_trailing: Column) -> Column:
+    return (~parsed & F.ltrim(text).startswith("{")) | (parsed & is_object & maybe_trailing)
+
+
 def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value: str) -> DataFrame:
     """Add ``outcome`` and ``value`` columns for the JSON text column ``text``.
 
@@ -135,43 +162,32 @@ def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value
     """
     _check_name(field)
     t = F.col(text)
-    parsed = df.withColumn("_doc", F.try_parse_json(t))
     doc = F.col("_doc")
-    blanked = F.regexp_replace(t, _JSON_STRING, '""')
-    staged = parsed.withColumns(
-        {
-            "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)),
-            "_member": F.try_variant_get(doc, f"$.{field}", "variant"),
-            "_parsed": doc.isNotNull(),
-            "_maybe_trailing": (
-                ~F.rtrim(blanked).endswith("}")
-                | blanked.rlike(r"[}\]]\s*[^}\]\s]")
-                | (_count(blanked, "{") != _count(blanked, "}"))
-                | (_count(blanked, "[") != _count(blanked, "]"))
-            ),
-        }
-    ).drop("_doc")
+    staged = (
+        df.withColumn("_doc", F.try_parse_json(t))
+        .withColumns(
+            {
+                "_parsed": doc.isNotNull(),
+                "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)),
+                "_member": F.try_variant_get(doc, f"$.{field}", "variant"),
+                "_maybe_trailing": _maybe_trailing(t),
+            }
+        )
+        .drop("_doc")
+    )
+    parsed, is_object, member = F.col("_parsed"), F.col("_is_object"), F.col("_member")
     routed = staged.withColumns(
         {
-            "_member_type": F.schema_of_variant(F.col("_member")),
-            "_send": (~F.col("_parsed") & F.ltrim(t).startswith("{"))
-            | (F.col("_parsed") & F.col("_is_object") & F.col("_maybe_trailing")),
+            "_member_type": F.schema_of_variant(member),
+            "_send": _send_to_python(t, parsed, is_object, F.col("_maybe_trailing")),
         }
     )
     checked = routed.withColumn("_py", _python_check(field)(F.when(F.col("_send"), t)))
-    member_type = F.col("_member_type")
-    jvm_outcome = (
-        F.when(~F.col("_parsed") | ~F.col("_is_object"), F.lit(MALFORMED))
-        .when(F.col("_member").isNull(), F.lit(MISSING_FIELD))
-        .when(member_type == "VOID", F.lit(NULL_VALUE))
-        .when(member_type == "BIGINT", F.lit(VALID))
-        .otherwise(F.lit(NOT_INTEGER))
-    )
-    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(F.col("_member"), "$", "bigint"))
-    send = F.col("_send")
+    member_type, send = F.col("_member_type"), F.col("_send")
+    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(member, "$", "bigint"))
     return checked.withColumns(
         {
-            outcome: F.when(send, F.col("_py.reason")).otherwise(jvm_outcome),
+            outcome: F.when(send, F.col("_py.reason")).otherwise(_jvm_outcome(parsed, is_object, member, member_type)),
             value: F.when(send, F.col("_py.value")).otherwise(jvm_value),
         }
     ).drop("_member", "_parsed", "_is_object", "_maybe_trailing", "_member_type", "_send", "_py")
@@ -185,29 +201,13 @@ def integer_member(text: Column | str, field: str = "value") -> tuple[Column, Co
     _check_name(field)
     t = F.col(text) if isinstance(text, str) else text
     doc = F.try_parse_json(t)
-    top = F.schema_of_variant(doc)
+    parsed = doc.isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
     member = F.try_variant_get(doc, f"$.{field}", "variant")
     member_type = F.schema_of_variant(member)
-    is_object = top.startswith("OBJECT<")
-
-    jvm_outcome = (
-        F.when(doc.isNull() | ~is_object, F.lit(MALFORMED))
-        .when(member.isNull(), F.lit(MISSING_FIELD))
-        .when(member_type == "VOID", F.lit(NULL_VALUE))
-        .when(member_type == "BIGINT", F.lit(VALID))
-        .otherwise(F.lit(NOT_INTEGER))
-    )
-    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(doc, f"$.{field}", "bigint"))
-
-    blanked = F.regexp_replace(t, _JSON_STRING, '""')
-    maybe_trailing = (
-        ~F.rtrim(blanked).endswith("}")
-        | blanked.rlike(r"[}\]]\s*[^}\]\s]")
-        | (_count(blanked, "{") != _count(blanked, "}"))
-        | (_count(blanked, "[") != _count(blanked, "]"))
-    )
-    send_to_python = (doc.isNull() & F.ltrim(t).startswith("{")) | (doc.isNotNull() & is_object & maybe_trailing)
-    checked = _python_check(field)(F.when(send_to_python, t))
-    outcome = F.when(send_to_python, checked["reason"]).otherwise(jvm_outcome)
-    value = F.when(send_to_python, checked["value"]).otherwise(jvm_value)
+    send = _send_to_python(t, parsed, is_object, _maybe_trailing(t))
+    checked = _python_check(field)(F.when(send, t))
+    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(member, "$", "bigint"))
+    outcome = F.when(send, checked["reason"]).otherwise(_jvm_outcome(parsed, is_object, member, member_type))
+    value = F.when(send, checked["value"]).otherwise(jvm_value)
     return outcome, value

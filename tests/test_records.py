@@ -119,3 +119,16 @@ def test_integer_member_on_another_field(spark):
     assert got == {1: ("valid", 5), 2: ("not_integer", None)}
     with pytest.raises(ValueError):
         integer_member("payload", "a.b")
+
+
+def test_each_record_is_parsed_once_and_checked_in_python_once(spark, tables_dir):
+    import contextlib
+    import io
+
+    df = records.valid_records(records.tag_integer_records(read_table(spark, tables_dir, "raw_records")))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    text = buf.getvalue()
+    assert text.count("parseJson") == 1
+    assert text.count("ArrowEvalPython") == 1
