@@ -214,8 +214,8 @@ def fail_on_reject() -> Column:
 
 
 # Data lines split into cells, with the number parsed and the reject reason,
-# stated in SQL (DuckDB dialect): the common part of the feed queries'
-# reference SQL.
+# stated in SQL (DuckDB dialect): the common part of the SQL statements of the
+# feed queries.
 FEED_CELLS_SQL = r"""
 WITH split AS (
   SELECT file_name, line_no, landed_at, line,

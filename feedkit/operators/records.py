@@ -45,7 +45,7 @@ def outcome_counts(tagged: DataFrame) -> DataFrame:
 
 
 # Outcome of every raw record stated in SQL (DuckDB dialect): the common part of
-# the record queries' reference SQL.
+# the SQL statements of the record queries.
 RECORD_OUTCOMES_SQL = """
 WITH parsed AS (
   SELECT id, payload, received_at, CASE WHEN json_valid(payload) THEN payload END AS doc

@@ -10,7 +10,7 @@ Line numbers are rebuilt without moving any line between tasks:
   window over the splits of each file (one row per split, never per line) gives
   the lines in the file's earlier splits;
 * each line finds its split by partition number and position range in a
-  broadcast table of four numbers per split. The driver already holds one entry
+  broadcast table of four numbers per split. The Spark driver already holds one entry
   per split to plan the scan, so this table has the same proven bound.
 """
 
