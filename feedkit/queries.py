@@ -46,34 +46,41 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock report with its default filters, sorted by tier text and adjusted price."""
     return report.stock_report(read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory"))
 
 
 def eligible_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue rows that pass the report's filter, repeats kept."""
     return filters.eligible_products(read_table(spark, tables_dir, "product_feed"))
 
 
 def product_inventory_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue row paired with every stock row of the same product."""
     return report.product_inventory_join(
         read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory")
     )
 
 
 def distinct_stock_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct catalogue-to-stock pair once."""
     return report.distinct_stock_rows(
         read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory")
     )
 
 
 def stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock row with its High, Medium or Low tier."""
     return report.stock_levels(read_table(spark, tables_dir, "inventory"))
 
 
 def price_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratio and marked-up price for every catalogue-to-stock pair."""
     return report.price_metrics(read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory"))
 
 
 def warehouse_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock rows, products and units per warehouse and tier."""
     return report.warehouse_stock_summary(read_table(spark, tables_dir, "inventory"))
 
 
@@ -108,40 +115,48 @@ def _readings_view(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def query_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the default readings query, run over the registered table."""
     return read_query(spark, DEFAULT_READINGS_QUERY, tables=_readings_view(spark, tables_dir))
 
 
 def keep_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a value of zero or above."""
     return filters.keep_non_negative(read_table(spark, tables_dir, "readings"))
 
 
 def keep_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a value below zero."""
     return filters.keep_negative(read_table(spark, tables_dir, "readings"))
 
 
 def square_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with the value replaced by its exact square."""
     return squares.square_values(read_table(spark, tables_dir, "readings"))
 
 
 def non_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write exact squares of non-negative readings as JSON lines; read them back."""
     out = fresh_folder(spark, "non_negative_squares")
     squares.run_non_negative_squares(spark, out, tables=_readings_view(spark, tables_dir))
     return _read_squares(spark, out)
 
 
 def non_negative_squares_dict_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write exact squares of non-negative readings in dictionary notation; read the lines back."""
     out = fresh_folder(spark, "non_negative_squares_dict")
     squares.run_non_negative_squares(spark, out, tables=_readings_view(spark, tables_dir), style="dict")
     return _read_lines(spark, out)
 
 
 def records_to_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every reading as a JSON line; read the lines back."""
     out = fresh_folder(spark, "records_json_lines")
     write_lines(read_table(spark, tables_dir, "readings"), out, ["id", "value"])
     return _read_lines(spark, out)
 
 
 def records_to_dict_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every reading in dictionary notation; read the lines back."""
     out = fresh_folder(spark, "records_dict_text")
     write_lines(read_table(spark, tables_dir, "readings"), out, ["id", "value"], style="dict")
     return _read_lines(spark, out)
@@ -159,6 +174,7 @@ def signed_square_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validated_negative_squares_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated negative-squares job on typed readings, where NULL is the only reject."""
     tagged = squares.tag_typed_records(read_table(spark, tables_dir, "readings"))
     run = squares.run_validated_squares(
         tagged,
@@ -190,6 +206,7 @@ def chained_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_non_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Square non-negative readings as a stream until all have arrived; read the lines back."""
     out = fresh_folder(spark, "stream_non_negative_squares")
     query = streams.start_non_negative_squares(
         read_table_stream(spark, tables_dir, "readings", max_files_per_trigger=1),
@@ -208,14 +225,17 @@ def _tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records whose value member is a 64-bit integer literal, with that value."""
     return valid_rows(_tagged_records(spark, tables_dir))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records that fail the integer check, with the first failing rule."""
     return reject_rows(_tagged_records(spark, tables_dir))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records per validation outcome, zeros included."""
     return outcome_counts(_tagged_records(spark, tables_dir))
 
 
@@ -231,14 +251,17 @@ def _validated(spark: SparkSession, tables_dir: str, keep: str) -> DataFrame:
 
 
 def validated_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate raw records, write squares of valid negative values and the rejects; read the squares back."""
     return _validated(spark, tables_dir, squares.NEGATIVE)
 
 
 def validated_non_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate raw records, write squares of valid values at or above zero and the rejects; read the squares back."""
     return _validated(spark, tables_dir, squares.NON_NEGATIVE)
 
 
 def stream_validated_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated negative-squares job as a stream; read the squares back."""
     out = fresh_folder(spark, "stream_validated_squares")
     for q in streams.start_validated_negative_squares(
         read_table_stream(spark, tables_dir, "raw_records", max_files_per_trigger=1),
@@ -258,42 +281,52 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed data line with its three raw cells and field count."""
     return feed_ops.split_lines(_feed(spark, tables_dir), keep=("file_name", "line_no", "landed_at"))
 
 
 def feed_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's header line with its trimmed names and whether they are right."""
     return feed_ops.header_check(_feed(spark, tables_dir))
 
 
 def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw three-cell feed line once."""
     return feed_ops.raw_triples(_feed(spark, tables_dir))
 
 
 def feed_numeric_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed number column of every feed line with at most three fields."""
     return feed_ops.numeric_cast(_feed(spark, tables_dir))
 
 
 def feed_fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted feed lines with the number cast and gaps filled."""
     return feed_ops.filled_lines(_feed(spark, tables_dir))
 
 
 def feed_derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled feed lines with Calculated, Transformed and NewColumn."""
     return feed_ops.derive(feed_ops.filled_lines(_feed(spark, tables_dir)))
 
 
 def feed_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines per delivery and reason."""
     return feed_ops.reject_counts(_feed(spark, tables_dir))
 
 
 def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One load-report row per feed delivery."""
     return feed_ops.delivery_report(_feed(spark, tables_dir))
 
 
 def clean_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that cannot be cleaned, with where they came from and why."""
     return feed_ops.rejects(_feed(spark, tables_dir))
 
 
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the feed, quarantine rejects, append the rows to a new target; read the target back."""
     target = fresh_folder(spark, "clean_feed")
     feed_cleaning.run_clean_feed(
         _feed(spark, tables_dir), target, quarantine=fresh_folder(spark, "clean_feed_quarantine")
@@ -318,6 +351,7 @@ def append_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positional_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned feed row as a list of its values in column order."""
     return feed_cleaning.cleaned(_feed(spark, tables_dir)).select(
         positional_values(*schemas.CLEAN_FEED_COLUMNS).alias("values")
     )
@@ -348,6 +382,7 @@ def incremental_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the feed as a stream, deduplicating across all batches; read the target back."""
     target = fresh_folder(spark, "stream_clean_feed")
     for q in streams.start_clean_feed(
         read_table_stream(spark, tables_dir, "feed_lines", max_files_per_trigger=1),
