@@ -263,13 +263,12 @@ def validated_non_negative_squares(spark: SparkSession, tables_dir: str) -> Data
 def stream_validated_negative_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated negative-squares job as a stream; read the squares back."""
     out = fresh_folder(spark, "stream_validated_squares")
-    for q in streams.start_validated_negative_squares(
+    streams.start_validated_negative_squares(
         read_table_stream(spark, tables_dir, "raw_records", max_files_per_trigger=1),
         out,
         fresh_folder(spark, "stream_validated_rejects"),
         fresh_folder(spark, "stream_validated_checkpoint"),
-    ):
-        q.awaitTermination()
+    ).awaitTermination()
     return _read_lines(spark, out).select(F.from_json("line", schemas.SQUARES).alias("r")).select("r.*")
 
 

@@ -1,10 +1,11 @@
 """Streaming forms of the square, feed-cleaning and stock-report jobs.
 
-Sinks. The square and feed jobs use Spark's file sink, whose commit log makes
-each micro-batch visible exactly once. The stock report joins every micro-batch
-with the catalogue through the skew-aware batch join, inside ``foreachBatch``;
-each batch overwrites its own ``batch_id=N`` folder, so a replayed batch
-replaces its earlier attempt instead of adding to it.
+Sinks. The non-negative squares and feed jobs use Spark's file sink, whose
+commit log makes each micro-batch visible exactly once. The validated squares
+(two outputs from one parse) and the stock report (the skew-aware batch join)
+run inside ``foreachBatch``; each batch overwrites its own ``batch_id=N``
+folder, so a replayed batch replaces its earlier attempt instead of adding to
+it.
 
 State. Deduplication across the whole stream (feed lines, stock rows) keeps the
 distinct keys in the state store, with no watermark, because a repeat may
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,7 @@ from feedkit.plans import feed_cleaning
 from feedkit.plans.squares import negative_squares, non_negative_squares
 from feedkit.plans.stock_report import report_columns
 from feedkit.session import cut_lineage
-from feedkit.sinks.text import render_lines
+from feedkit.sinks.text import render_lines, write_lines
 
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
@@ -62,20 +64,35 @@ def start_validated_negative_squares(
     checkpoint: str,
     *,
     trigger: Trigger | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Validate JSON records as they arrive: squares of valid negative values to
-    ``squares_path``, invalid records with their reason to ``rejects_path``.
-    Two queries over the same source, each with its own checkpoint."""
-    tagged = tag_integer_records(records)
-    squares = render_lines(
-        negative_squares(tagged.filter(F.col("outcome") == "valid")), ["id", "value"]
-    )
-    rejects = render_lines(
-        rejected_records(tagged), ["id", "payload", "received_at", "reject_reason"]
-    )
+    ``squares_path``, invalid records with their reason to ``rejects_path``, both
+    as JSON lines.
+
+    One query: each micro-batch is parsed once, kept while both outputs are
+    written, and each output goes to the batch's own ``batch_id=N`` folder, which
+    a replayed batch overwrites.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = tag_integer_records(batch).select("id", "payload", "received_at", "outcome", "value")
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            squares = negative_squares(tagged.filter(F.col("outcome") == "valid"))
+            write_lines(squares, f"{squares_path}/batch_id={batch_id}", ["id", "value"])
+            write_lines(
+                rejected_records(tagged),
+                f"{rejects_path}/batch_id={batch_id}",
+                ["id", "payload", "received_at", "reject_reason"],
+            )
+        finally:
+            tagged.unpersist()
+
     return (
-        _start(squares, "text", squares_path, f"{checkpoint}/squares", trigger),
-        _start(rejects, "text", rejects_path, f"{checkpoint}/rejects", trigger),
+        records.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**dict(trigger or AVAILABLE_NOW))
+        .start()
     )
 
 

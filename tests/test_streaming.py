@@ -49,9 +49,12 @@ def test_validated_negative_squares_stream(spark, out_dir):
     payloads = ['{"value": -3}', '{"value": 0}', '{"value": "-3"}', "{bad", None, '{"value": -3}', '{"value": null}', "{}"]
     df = spark.createDataFrame([(i, p, T) for i, p in enumerate(payloads)], schemas.RAW_RECORDS)
     landing, sq, rj, ckpt = (os.path.join(out_dir, d) for d in ("in", "sq", "rj", "ckpt"))
-    land(df, landing, 3)
-    for q in streams.start_validated_negative_squares(stream(spark, landing, schemas.RAW_RECORDS), sq, rj, ckpt):
-        q.awaitTermination()
+    land(df.limit(4), landing, 2)
+    streams.start_validated_negative_squares(stream(spark, landing, schemas.RAW_RECORDS), sq, rj, ckpt).awaitTermination()
+    # the rest lands after a stop; the restarted query takes only the new files
+    land(spark.createDataFrame(df.collect()[4:], schemas.RAW_RECORDS), landing, 2)
+    streams.start_validated_negative_squares(stream(spark, landing, schemas.RAW_RECORDS), sq, rj, ckpt).awaitTermination()
+    streams.start_validated_negative_squares(stream(spark, landing, schemas.RAW_RECORDS), sq, rj, ckpt).awaitTermination()
     assert sorted((r.id, int(r.value)) for r in read_json_lines(spark, sq, schemas.SQUARES).collect()) == [(0, 9), (5, 9)]
     rejects = [json.loads(r.value) for r in spark.read.text(rj).collect()]
     expected = rejected_records(tag_integer_records(df)).collect()
