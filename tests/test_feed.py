@@ -216,3 +216,15 @@ def test_delivery_report(spark):
 def test_delivery_report_matches_sql(spark, tables_dir):
     df = read_table(spark, tables_dir, "feed_lines")
     assert multiset(ops.delivery_report(df).collect()) == multiset(duckdb_rows(tables_dir, ops.DELIVERY_REPORT_SQL))
+
+
+def test_positional_rows_read_back_as_the_cleaned_rows(spark, tables_dir):
+    from feedkit import queries
+
+    values = [r["values"] for r in queries.positional_rows(spark, tables_dir).collect()]
+    cleaned_rows = jobs.cleaned(read_table(spark, tables_dir, "feed_lines")).collect()
+    assert all(len(v) == 6 for v in values)
+    as_rows = [(v[0], float(v[1]), v[2], float(v[3]), float(v[4]), float(v[5])) for v in values]
+    # exact round trip: the text of every number reads back as the same double
+    assert multiset(as_rows) == multiset(cleaned_rows)
+    assert all("," not in v[1] for v in values)
