@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 import os
 
@@ -226,5 +227,5 @@ def test_positional_rows_read_back_as_the_cleaned_rows(spark, tables_dir):
     assert all(len(v) == 6 for v in values)
     as_rows = [(v[0], float(v[1]), v[2], float(v[3]), float(v[4]), float(v[5])) for v in values]
     # exact round trip: the text of every number reads back as the same double
-    assert multiset(as_rows) == multiset(cleaned_rows)
+    assert collections.Counter(as_rows) == collections.Counter(tuple(r) for r in cleaned_rows)
     assert all("," not in v[1] for v in values)
