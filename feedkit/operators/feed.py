@@ -178,7 +178,7 @@ def clean(accepted: DataFrame) -> DataFrame:
     )
 
 
-def fail_on_bad_header(feed: DataFrame) -> Column:
+def fail_on_bad_header() -> Column:
     """A condition that is true for data lines, false for good headers, and
     raises for a header whose names are wrong, naming the delivery."""
     names = header_names("line")
