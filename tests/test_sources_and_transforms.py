@@ -93,3 +93,16 @@ def test_partitioned_jdbc_read_needs_bounds(spark):
 
     with pytest.raises(ValueError, match="lower_bound"):
         read_jdbc_query(spark, "jdbc:none://", "SELECT 1", partition_column="id")
+
+
+def test_spread_only_repartitions_narrow_input(spark):
+    from feedkit.operators.partitioning import spread, task_slots
+
+    slots = task_slots(spark.range(1))
+    wide = spark.range(0, 1000, numPartitions=slots * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == slots
+    assert "RoundRobinPartitioning" in plan_text(spread_out)
+    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
