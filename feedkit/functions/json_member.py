@@ -130,7 +130,7 @@ def _maybe_trailing(text: Column) -> Column:
     followed only by another closing bracket."""
     blanked = F.regexp_replace(text, _JSON_STRING, '""')
     return (
-        ~F.rtrim(blanked).endswith("}")
+        ~F.regexp_replace(blanked, r"[ \t\n\r]+$", "").endswith("}")
         | blanked.rlike(r"[}\]]\s*[^}\]\s]")
         | (_count(blanked, "{") != _count(blanked, "}"))
         | (_count(blanked, "[") != _count(blanked, "]"))
@@ -148,7 +148,8 @@ def _jvm_outcome(parsed: Column, is_object: Column, member: Column, member_type:
 
 
 def _send_to_python(text: Column, parsed: Column, is_object: Column, maybe_trailing: Column) -> Column:
-    return (~parsed & F.ltrim(text).startswith("{")) | (parsed & is_object & maybe_trailing)
+    # JSON white space is space, tab, line feed and carriage return.
+    return (~parsed & text.rlike(r"^[ \t\n\r]*\{")) | (parsed & is_object & maybe_trailing)
 
 
 def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value: str) -> DataFrame:

@@ -21,6 +21,7 @@ VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.di
 
 @st.composite
 def json_texts(draw):
+    # repeated member names are allowed on purpose
     pairs = draw(st.lists(st.tuples(KEYS, VALUES), max_size=4))
     compact = draw(st.booleans())
     sep = (",", ":") if compact else (", ", ": ")
@@ -34,7 +35,7 @@ def json_texts(draw):
     elif damage == "wrap":
         text = "[" + text + "]"
     elif damage == "pad":
-        text = "  " + text + "\t"
+        text = draw(st.sampled_from(["  ", "\n", "\t\r\n"])) + text + draw(st.sampled_from(["\t", "\n", " "]))
     return text
 
 

@@ -52,6 +52,7 @@ CASES = [
     ('{"value": 1, "value": 2}', "malformed", None),
     # a repeated member other than the checked one does not matter
     ('{"a": 1, "a": 2, "value": 3}', "valid", 3),
+    ('\n\t{"a": 1, "a": 2, "value": 3}\r\n', "valid", 3),
     ('{"a": 1, "a": 2, "value": "3"}', "not_integer", None),
     ('{"a": 1, "a": 2}', "missing_field", None),
     ('{"val\\u0075e": 4}', "valid", 4),
