@@ -29,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and write or show its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="feedkit", description="Run a feedkit job over a folder of tables.")
     parser.add_argument("job", nargs="?", choices=sorted(available), help="job to run")

@@ -51,6 +51,7 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 def is_header(line_no: Column | str = "line_no") -> Column:
+    """True for line 1 of a delivery, its header."""
     c = F.col(line_no) if isinstance(line_no, str) else line_no
     return c == 1
 
@@ -115,6 +116,7 @@ def reject_counts(feed: DataFrame) -> DataFrame:
 
 
 def accepted_lines(tagged: DataFrame) -> DataFrame:
+    """Tagged data lines without a reject reason."""
     return tagged.filter(F.col("reject_reason").isNull())
 
 

@@ -18,6 +18,7 @@ from feedkit.session import spark_context
 
 
 def task_slots(df: DataFrame) -> int:
+    """How many tasks the session runs at once (1 when it cannot tell)."""
     sc = spark_context(df.sparkSession)
     return sc.defaultParallelism if sc is not None else 1
 

@@ -45,6 +45,7 @@ def distinct_stock_rows(products: DataFrame, inventory: DataFrame, *, hot_rows:
 
 
 def with_price_metrics(pairs: DataFrame, *, markup_factor: float = MARKUP) -> DataFrame:
+    """Add the stock-to-price ratio and the marked-up price to catalogue-to-stock pairs."""
     return pairs.withColumns(
         {
             "stock_to_price_ratio": ratio("stock_quantity", "price"),
