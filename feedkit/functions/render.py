@@ -46,7 +46,10 @@ def _dict_value(name: str, data_type: DataType) -> Column:
 
 def dict_line(columns: Sequence[tuple[str, DataType]]) -> Column:
     """Python dictionary notation, ``{'id': 1, 'value': None}``: single-quoted keys,
-    a space after each colon and comma, NULL as ``None``."""
+    a space after each colon and comma, NULL as ``None``, booleans as
+    ``True``/``False``. Integers match Python's ``repr`` exactly; text is put in
+    single quotes with backslashes and single quotes escaped, which is close to,
+    but not always identical with, ``repr`` (that may pick double quotes)."""
     parts = []
     for i, (name, data_type) in enumerate(columns):
         parts.append(F.lit(("" if i == 0 else ", ") + f"'{name}': "))
