@@ -89,5 +89,12 @@ def test_stock_report_stream_has_no_repeats_across_batches(spark, out_dir):
     streams.start_stock_report(
         stream(spark, landing, schemas.INVENTORY), products, out, ckpt, hot_rows=1
     ).awaitTermination()
+    # after a stop, more rows land: repeats of reported rows and one new row
+    later = spark.createDataFrame([(1, 50, D(2024, 3, 1), "WH-1"), (2, 40, None, "WH-3")], schemas.INVENTORY)
+    land(later, landing, 2)
+    streams.start_stock_report(
+        stream(spark, landing, schemas.INVENTORY), products, out, ckpt, hot_rows=1
+    ).awaitTermination()
     got = spark.read.parquet(out).drop("batch_id")
-    assert multiset(got.collect()) == multiset(report.stock_report(products, inventory, ordered=False).collect())
+    everything = inventory.unionByName(later)
+    assert multiset(got.collect()) == multiset(report.stock_report(products, everything, ordered=False).collect())
