@@ -71,9 +71,16 @@ def test_clean_feed_stream_dedups_across_batches(spark, out_dir):
     land(df, landing, 4)
     for q in streams.start_clean_feed(stream(spark, landing, schemas.FEED_LINES), target, quarantine, ckpt):
         q.awaitTermination()
+    # after a stop the file is delivered again, with one new line
+    again = [(name, i + 1, line, T + dt.timedelta(days=2)) for i, line in enumerate(lines + ["z,9,q"])]
+    redelivered = spark.createDataFrame(again, schemas.FEED_LINES)
+    land(redelivered, landing, 2)
+    for q in streams.start_clean_feed(stream(spark, landing, schemas.FEED_LINES), target, quarantine, ckpt):
+        q.awaitTermination()
+    everything = df.unionByName(redelivered)
     got = spark.read.parquet(target)
-    assert multiset(got.collect()) == multiset(feed_cleaning.cleaned(df).collect())
-    assert multiset(spark.read.parquet(quarantine).collect()) == multiset(ops.rejects(df).collect())
+    assert multiset(got.collect()) == multiset(feed_cleaning.cleaned(everything).collect())
+    assert multiset(spark.read.parquet(quarantine).collect()) == multiset(ops.rejects(everything).collect())
 
 
 def test_stock_report_stream_has_no_repeats_across_batches(spark, out_dir):
