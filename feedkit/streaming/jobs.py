@@ -103,12 +103,21 @@ def start_clean_feed(
     checkpoint: str,
     *,
     trigger: Trigger | None = None,
+    copy_salts: int = 32,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Clean landed lines as they arrive. Raw three-cell lines are deduplicated
     across the whole stream in the state store; rejected lines go to
     ``quarantine``. A delivery whose header is wrong stops the query."""
     tagged = feed_ops.tag_lines(feed_cleaning.checked_lines(feed))
-    distinct = feed_ops.accepted_lines(tagged).select(*feed_ops.FEED_COLUMNS).dropDuplicates()
+    # Two stateful dedups. The first is keyed by the line and a salt taken from
+    # the line's position, so the copies of one line spread over ``copy_salts``
+    # tasks however many there are; the second, keyed by the line alone, then
+    # sees at most ``copy_salts`` copies of it.
+    position = F.xxhash64("file_name", "line_no", "landed_at")
+    salted = feed_ops.accepted_lines(tagged).select(
+        *feed_ops.FEED_COLUMNS, F.pmod(position, F.lit(copy_salts)).alias("_salt")
+    )
+    distinct = salted.dropDuplicates([*feed_ops.FEED_COLUMNS, "_salt"]).drop("_salt").dropDuplicates()
     rows = feed_ops.derive(feed_ops.fill_missing(distinct)).select(
         "Column1", "Column2", "Column3", "Calculated", "Transformed", "NewColumn"
     )

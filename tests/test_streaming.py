@@ -105,3 +105,19 @@ def test_stock_report_stream_has_no_repeats_across_batches(spark, out_dir):
     got = spark.read.parquet(out).drop("batch_id")
     everything = inventory.unionByName(later)
     assert multiset(got.collect()) == multiset(report.stock_report(products, everything, ordered=False).collect())
+
+
+def test_clean_feed_stream_spreads_a_hot_copy_group(spark, out_dir):
+    name = "in/2024/01/03/g.csv"
+    lines = [" Column1 , Column2 ,Column3"] + ["hot,1,x"] * 300 + ["cold,2,y"]
+    df = spark.createDataFrame([(name, i + 1, line, T) for i, line in enumerate(lines)], schemas.FEED_LINES)
+    landing, target, quarantine, ckpt = (os.path.join(out_dir, d) for d in ("in", "t", "q", "ckpt"))
+    land(df, landing, 2)
+    rows_query, rejects_query = streams.start_clean_feed(
+        stream(spark, landing, schemas.FEED_LINES), target, quarantine, ckpt, copy_salts=8
+    )
+    rows_query.awaitTermination()
+    rejects_query.awaitTermination()
+    assert sorted(r.Column1 for r in spark.read.parquet(target).collect()) == ["cold", "hot"]
+    # the line is deduplicated twice: by (line, salt), then by line
+    assert len(rows_query.lastProgress["stateOperators"]) == 2
