@@ -136,6 +136,7 @@ def start_stock_report(
     *,
     trigger: Trigger | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    copy_salts: int = 32,
     **report_params: Any,
 ) -> StreamingQuery:
     """Keep the stock report current while stock rows stream in.
@@ -150,9 +151,17 @@ def start_stock_report(
     eligible = filters.eligible_products(products, **{k: v for k, v in report_params.items() if k in filter_keys})
     catalogue = cut_lineage(distinct_rows(eligible))
     column_params = {k: v for k, v in report_params.items() if k not in filter_keys and k != "min_stock"}
-    stocked = (
-        filters.stock_above(inventory, report_params.get("min_stock", filters.MIN_STOCK))
-        .filter(F.col("product_id").isNotNull())
+    stocked = filters.stock_above(inventory, report_params.get("min_stock", filters.MIN_STOCK)).filter(
+        F.col("product_id").isNotNull()
+    )
+    # Two stateful dedups, as in the feed stream: copies of one row spread over
+    # ``copy_salts`` tasks first. The salt may differ on a replayed batch; the
+    # second dedup still emits each distinct row in the batch where it first
+    # appears.
+    distinct = (
+        stocked.withColumn("_salt", (F.rand() * copy_salts).cast("int"))
+        .dropDuplicates([*stocked.columns, "_salt"])
+        .drop("_salt")
         .dropDuplicates()
     )
 
@@ -163,7 +172,7 @@ def start_stock_report(
         report_columns(pairs, **column_params).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
     return (
-        stocked.writeStream.foreachBatch(write_batch)
+        distinct.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
         .start()
