@@ -1,8 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m feedkit stock_report /data/retail --out /data/reports/stock --format parquet
-    python -m feedkit clean_feed_rejects /data/retail --show 20
     python -m feedkit --list
+    python -m feedkit clean_feed_rejects /data/retail --show 20
+    spark-submit feedkit/__main__.py stock_report /data/retail --out /data/reports/stock --format parquet
 """
 
 from __future__ import annotations
