@@ -92,3 +92,15 @@ VALIDATED_NON_NEGATIVE_SQUARES_SQL = RECORD_OUTCOMES_SQL + """
 SELECT id, CAST(int_value AS DECIMAL(38,0)) * CAST(int_value AS DECIMAL(38,0)) AS value
 FROM outcomes WHERE outcome = 'valid' AND int_value >= 0
 """
+
+
+def validate_integer(
+    df: DataFrame, *, text: str = "payload", field: str = "value", keep: tuple[str, ...] = ("id", "received_at")
+) -> tuple[DataFrame, DataFrame]:
+    """``(valid, rejects)`` of JSON records: valid rows with ``field`` as BIGINT,
+    and rejected rows with the input text and ``reject_reason``. Both come
+    from one tagged DataFrame; persist it first if both are written."""
+    tagged = tag_integer_records(df, text=text, field=field)
+    valid = tagged.filter(F.col("outcome") == VALID).select(*keep[:1], field, *keep[1:])
+    rejects = rejected_records(tagged, keep=(*keep[:1], text, *keep[1:]))
+    return valid, rejects

@@ -229,3 +229,21 @@ def test_positional_rows_read_back_as_the_cleaned_rows(spark, tables_dir):
     # exact round trip: the text of every number reads back as the same double
     assert collections.Counter(as_rows) == collections.Counter(tuple(r) for r in cleaned_rows)
     assert all("," not in v[1] for v in values)
+
+
+def test_run_reports_what_it_appended(spark, out_dir):
+    run = jobs.run_clean_feed(
+        feed(spark, ["a,1,x", "a,1,x", "b,2,y", "e,abc,z"]), os.path.join(out_dir, "t"), quarantine=os.path.join(out_dir, "q")
+    )
+    assert (run.rows_appended, run.lines_quarantined) == (2, 1)
+
+
+def test_validate_integer_splits_records(spark):
+    from feedkit.operators.records import validate_integer
+
+    df = spark.createDataFrame(
+        [(1, '{"value": -2}', LANDED), (2, '{"value": "x"}', LANDED)], "id BIGINT, payload STRING, received_at TIMESTAMP_NTZ"
+    )
+    valid, rejects = validate_integer(df)
+    assert [(r.id, r.value) for r in valid.collect()] == [(1, -2)]
+    assert [(r.id, r.payload, r.reject_reason) for r in rejects.collect()] == [(2, '{"value": "x"}', "not_integer")]
