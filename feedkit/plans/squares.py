@@ -26,6 +26,7 @@ from feedkit.functions.json_member import NULL_VALUE, VALID
 from feedkit.functions.numeric import exact_square
 from feedkit.operators.filters import keep_negative, keep_non_negative
 from feedkit.operators.records import rejected_records, tag_integer_records
+from feedkit.session import job_description
 from feedkit.sinks.text import write_lines
 from feedkit.sources.query import DEFAULT_READINGS_QUERY, read_query
 
@@ -78,7 +79,8 @@ def run_non_negative_squares(
     folder ``output_path`` with one text line per row (JSON, or ``style="dict"``
     for the old dictionary notation)."""
     rows = non_negative_squares(read_query(spark, query, args, tables))
-    write_lines(rows, output_path, ["id", "value"], style=style)
+    with job_description(spark, f"non-negative squares to {output_path}"):
+        write_lines(rows, output_path, ["id", "value"], style=style)
 
 
 @dataclass
@@ -119,10 +121,13 @@ def run_validated_squares(
     )
     slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        spark = tagged.sparkSession
         squares = slim.filter(is_valid & kept).select("id", exact_square("value").alias("value"))
-        write_lines(squares, squares_path, ["id", "value"])
+        with job_description(spark, f"validated squares to {squares_path}"):
+            write_lines(squares, squares_path, ["id", "value"])
         rejects = rejected_records(slim, keep=reject_columns)
-        write_lines(rejects, rejects_path, [*reject_columns, "reject_reason"])
+        with job_description(spark, f"validated squares: rejects to {rejects_path}"):
+            write_lines(rejects, rejects_path, [*reject_columns, "reject_reason"])
         totals = slim.agg(
             F.count_if(is_valid & kept).alias("written"),
             F.count_if(~is_valid).alias("rejected"),

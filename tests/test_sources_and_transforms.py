@@ -106,3 +106,14 @@ def test_spread_only_repartitions_narrow_input(spark):
     assert spread_out.rdd.getNumPartitions() == slots
     assert "RoundRobinPartitioning" in plan_text(spread_out)
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+
+
+def test_job_description_is_restored(spark):
+    from feedkit.session import job_description
+
+    sc = spark.sparkContext
+    sc.setJobDescription("outer")
+    with job_description(spark, "inner step"):
+        assert sc.getLocalProperty("spark.job.description") == "inner step"
+    assert sc.getLocalProperty("spark.job.description") == "outer"
+    sc.setLocalProperty("spark.job.description", None)
