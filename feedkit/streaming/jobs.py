@@ -9,7 +9,10 @@ it.
 
 State. Deduplication across the whole stream (feed lines, stock rows) keeps the
 distinct keys in the state store, with no watermark, because a repeat may
-arrive at any time. For large streams use the RocksDB state store provider
+arrive at any time. It runs in two steps, first by (row, salt) and then by row,
+because a stateful dedup shuffles on its key without combining repeats first:
+the salt spreads the copies of one row over several tasks. For large streams
+use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
 """
 
