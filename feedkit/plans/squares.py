@@ -154,6 +154,8 @@ def run_validated_negative_squares(
     below zero (or ``keep="non_negative"``: at or above zero) and write squares
     and rejects."""
     tagged = tag_integer_records(read_query(spark, query, args, tables), text="payload", field=field_name)
+    if field_name != "value":
+        tagged = tagged.withColumnRenamed(field_name, "value")
     return run_validated_squares(tagged, squares_path, rejects_path, keep=keep)
 
 

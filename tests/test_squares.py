@@ -152,3 +152,15 @@ def test_square_jobs_are_one_stage_without_shuffle(spark, tables_dir):
 def test_exact_square_of_a_column_expression(spark):
     df = readings(spark, [-7])
     assert df.select(exact_square(F.col("value") - 1).alias("v")).first().v == 64
+
+
+def test_validated_job_on_another_member(spark, out_dir):
+    df = spark.createDataFrame(
+        [(1, '{"qty": -4}', T), (2, '{"qty": 3}', T), (3, '{"value": -1}', T)],
+        "id BIGINT, payload STRING, received_at TIMESTAMP_NTZ",
+    )
+    run = squares.run_validated_negative_squares(
+        spark, os.path.join(out_dir, "s"), os.path.join(out_dir, "r"), tables={"raw_records": df}, field_name="qty"
+    )
+    assert run.counts == {"written": 1, "rejected": 1, "dropped": 1}
+    assert [r.value for r in spark.read.text(os.path.join(out_dir, "s")).collect()] == ['{"id":1,"value":16}']
