@@ -247,3 +247,18 @@ def test_validate_integer_splits_records(spark):
     valid, rejects = validate_integer(df)
     assert [(r.id, r.value) for r in valid.collect()] == [(1, -2)]
     assert [(r.id, r.payload, r.reject_reason) for r in rejects.collect()] == [(2, '{"value": "x"}', "not_integer")]
+
+
+def test_clean_landed_files_end_to_end(spark, out_dir):
+    from feedkit.sources.files import read_landed_lines
+
+    landing = os.path.join(out_dir, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "f.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(" Column1 , Column2 ,Column3\r\n" + "a,2,x\r\n" + "a,2,x\r\n" + "e,abc,z\r\n" + "b,,y\r\n")
+    run = jobs.run_clean_feed(
+        read_landed_lines(spark, landing), os.path.join(out_dir, "t"), quarantine=os.path.join(out_dir, "q")
+    )
+    assert (run.rows_appended, run.lines_quarantined) == (2, 1)
+    rows = sorted((r.Column1, r.Column2, r.Column3) for r in jobs.read_cleaned(spark, os.path.join(out_dir, "t")).collect())
+    assert rows == [("a", 2.0, "x"), ("b", 0.0, "y")]
