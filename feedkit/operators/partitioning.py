@@ -11,18 +11,23 @@ returned unchanged and pays no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 from feedkit.session import spark_context
 
 
-def task_slots(df: DataFrame) -> int:
+def session_slots(spark: SparkSession) -> int:
     """How many tasks the session runs at once (1 when it cannot tell)."""
-    sc = spark_context(df.sparkSession)
+    sc = spark_context(spark)
     return sc.defaultParallelism if sc is not None else 1
 
 
+def task_slots(df: DataFrame) -> int:
+    """How many tasks the session of ``df`` runs at once."""
+    return session_slots(df.sparkSession)
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """``df`` repartitioned round-robin to ``partitions`` (default: task slots)
     when it has fewer partitions than that; otherwise ``df`` itself. Streaming

@@ -23,6 +23,7 @@ from feedkit.operators import feed as feed_ops
 from feedkit.operators import filters
 from feedkit.operators.records import outcome_counts, rejected_records as reject_rows, tag_integer_records
 from feedkit.operators.records import valid_records as valid_rows
+from feedkit.operators.partitioning import session_slots
 from feedkit.operators.transform import chain, flat_map
 from feedkit.plans import feed_cleaning, squares
 from feedkit.plans import stock_report as report
@@ -34,6 +35,11 @@ from feedkit.sources.tables import read_table, read_table_stream
 from feedkit.streaming import jobs as streams
 
 
+def _state_tasks(spark: SparkSession) -> int:
+    """State partitions for the streaming jobs: one per task slot of the session."""
+    return session_slots(spark)
+
+
 def _read_squares(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SQUARES).json(path)
 
@@ -102,6 +108,7 @@ def stream_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "product_feed"),
         out,
         fresh_folder(spark, "stream_stock_report_checkpoint"),
+        state_partitions=_state_tasks(spark),
     )
     query.awaitTermination()
     return spark.read.schema(schemas.STOCK_REPORT).parquet(out).select(*schemas.struct(schemas.STOCK_REPORT).names)
@@ -388,6 +395,7 @@ def stream_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         target,
         fresh_folder(spark, "stream_clean_feed_rejects"),
         fresh_folder(spark, "stream_clean_feed_checkpoint"),
+        state_partitions=_state_tasks(spark),
     ):
         q.awaitTermination()
     return spark.read.schema(schemas.CLEAN_FEED).parquet(target)

@@ -7,7 +7,9 @@ run inside ``foreachBatch``; each batch overwrites its own ``batch_id=N``
 folder, so a replayed batch replaces its earlier attempt instead of adding to
 it.
 
-State. Deduplication across the whole stream (feed lines, stock rows) keeps the
+State. ``state_partitions`` sets how many tasks hold a stateful query's state;
+it is fixed at the query's first start. Deduplication across the whole stream
+(feed lines, stock rows) keeps the
 distinct keys in the state store, with no watermark, because a repeat may
 arrive at any time. It runs in two steps, first by (row, salt) and then by row,
 because a stateful dedup shuffles on its key without combining repeats first:
@@ -18,11 +20,12 @@ use the RocksDB state store provider
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,15 +44,34 @@ Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 
-def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: Trigger | None) -> StreamingQuery:
-    return (
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a query with ``partitions`` state partitions. A streaming query reads
+    the shuffle partition count once, at its first start, and keeps it in its
+    checkpoint, so the session setting is changed only while the query starts."""
+    if partitions is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(
+    df: DataFrame, fmt: str, path: str, checkpoint: str, trigger: Trigger | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    writer = (
         df.writeStream.format(fmt)
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
-        .start()
     )
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start()
 
 
 def start_non_negative_squares(
@@ -107,6 +129,7 @@ def start_clean_feed(
     *,
     trigger: Trigger | None = None,
     copy_salts: int = 32,
+    state_partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Clean landed lines as they arrive. Raw three-cell lines are deduplicated
     across the whole stream in the state store; rejected lines go to
@@ -126,7 +149,7 @@ def start_clean_feed(
     )
     rejects = tagged.filter(F.col("reject_reason").isNotNull()).select(*feed_cleaning.QUARANTINE_COLUMNS)
     return (
-        _start(rows, "parquet", target, f"{checkpoint}/rows", trigger),
+        _start(rows, "parquet", target, f"{checkpoint}/rows", trigger, state_partitions),
         _start(rejects, "parquet", quarantine, f"{checkpoint}/rejects", trigger),
     )
 
@@ -140,6 +163,7 @@ def start_stock_report(
     trigger: Trigger | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
     copy_salts: int = 32,
+    state_partitions: int | None = None,
     **report_params: Any,
 ) -> StreamingQuery:
     """Keep the stock report current while stock rows stream in.
@@ -174,9 +198,10 @@ def start_stock_report(
         )
         report_columns(pairs, **column_params).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
-    return (
+    writer = (
         distinct.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
-        .start()
     )
+    with _state_partitions(inventory.sparkSession, state_partitions):
+        return writer.start()

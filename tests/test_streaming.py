@@ -121,3 +121,17 @@ def test_clean_feed_stream_spreads_a_hot_copy_group(spark, out_dir):
     assert sorted(r.Column1 for r in spark.read.parquet(target).collect()) == ["cold", "hot"]
     # the line is deduplicated twice: by (line, salt), then by line
     assert len(rows_query.lastProgress["stateOperators"]) == 2
+
+
+def test_state_partitions_are_set_for_the_query_only(spark, out_dir):
+    df = spark.createDataFrame([("n", 1, "Column1,Column2,Column3", T), ("n", 2, "a,1,x", T)], schemas.FEED_LINES)
+    landing, target, quarantine, ckpt = (os.path.join(out_dir, d) for d in ("in", "t", "q", "ckpt"))
+    land(df, landing, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    rows_query, rejects_query = streams.start_clean_feed(
+        stream(spark, landing, schemas.FEED_LINES), target, quarantine, ckpt, state_partitions=3
+    )
+    rows_query.awaitTermination()
+    rejects_query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert rows_query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
