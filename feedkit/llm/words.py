@@ -78,9 +78,13 @@ class Words:
 
 
 class Splitter:
-    """Cuts text columns into words; keeps its power tables between calls."""
+    """Cuts text columns into words; keeps its power tables between calls.
 
-    def __init__(self, lower: bool):
+    ``lower`` hashes A-Z like a-z. ``apart`` gives two sets of bytes: a word also ends
+    where one of the second follows one of the first."""
+
+    def __init__(self, lower: bool, apart: tuple[np.ndarray, np.ndarray] | None = None):
+        self.apart = apart
         self.byte_hash = RunHash(0x9E3779B97F4A7C15)
         seen = LOWER if lower else np.arange(256)
         self.code = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))[seen]
@@ -95,6 +99,9 @@ class Splitter:
         inner = offsets[(offsets > 0) & (offsets < len(data))]  # a document's end ends its last word
         begins[inner] = word[inner]
         ends[inner - 1] = word[inner - 1]
+        if self.apart:
+            split = np.flatnonzero(self.apart[0][data[:-1]] & self.apart[1][data[1:]])
+            ends[split] = begins[split + 1] = True
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         hashes = self.byte_hash.of(self.byte_hash.sums(self.code[data]), start, end)
         return Words(data, start, end, np.searchsorted(start, offsets), hashes)
@@ -109,8 +116,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of about PIECE_BYTES of text, one document at least, so that working
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``size`` bytes of text, one document at least, so that working
     arrays stay small whatever the batch size."""
     for batch in batches:
         if not batch.num_rows:
@@ -118,6 +125,6 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
