@@ -14,6 +14,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from feedkit.llm.words import Splitter, pieces
+from feedkit.llm.words import Lexicon, Splitter, pieces
 
 BLOCK_TOKENS = 1 << 20
 PIECE_BYTES = 1 << 22  # large, as a word is looked up once for each piece
@@ -92,37 +93,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is text
         self.splitter = Splitter(lower=True, apart=(LETTER, MARK))
-        self.known = np.empty(0, dtype=np.uint64)  # hashes, sorted
-        self.begin = self.length = np.empty(0, dtype=np.int64)
-        self.ids = np.empty(0, dtype="<u4")
-
-    def learn(self, words: list[str], hashes: np.ndarray) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        begin = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), "<u4", int(length.sum()))])
-        known = np.concatenate((self.known, hashes))
-        order = np.argsort(known)
-        self.known = known[order]
-        self.begin, self.length = np.concatenate((self.begin, begin))[order], np.concatenate((self.length, length))[order]
+        self.forget()
+
+    def forget(self) -> None:
+        self.lexicon, self.ends, self.ids = Lexicon(), np.zeros(1, dtype=np.int64), np.empty(0, dtype="<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
-        if len(self.known) > self.MAX_WORDS:
-            self.known, self.begin, self.length, self.ids = self.known[:0], self.begin[:0], self.length[:0], self.ids[:0]
+        if len(self.ends) > self.MAX_WORDS:
+            self.forget()
         words = self.splitter.split(texts)
-        distinct, where, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
-        new = np.ones(len(distinct), dtype=bool)
-        if len(self.known):
-            new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
-        if new.any():
-            data = words.data.tobytes()
-            spans = zip(words.start[where[new]].tolist(), words.end[where[new]].tolist())
-            self.learn([data[a:b].decode() for a, b in spans], distinct[new])
-        word = np.searchsorted(self.known, distinct)[inverse]
-        length = self.length[word]
+        number, new = self.lexicon.look_up(words)
+        if new:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])))
+            self.ids = np.concatenate((self.ids, np.array(list(chain.from_iterable(found)), "<u4")))
+        length = self.ends[number + 1] - self.ends[number]
         ends = np.concatenate(([0], np.cumsum(length)))
-        at = np.repeat(self.begin[word] - ends[:-1], length) + np.arange(ends[-1])
+        at = np.repeat(self.ends[number] - ends[:-1], length) + np.arange(ends[-1])
         return self.ids[at], ends[words.first]
 
 

@@ -81,17 +81,18 @@ class Splitter:
     """Cuts text columns into words; keeps its power tables between calls.
 
     ``lower`` hashes A-Z like a-z. ``apart`` gives two sets of bytes: a word also ends
-    where one of the second follows one of the first."""
+    where one of the second follows one of the first. ``space`` says which bytes are
+    between words."""
 
-    def __init__(self, lower: bool, apart: tuple[np.ndarray, np.ndarray] | None = None):
-        self.apart = apart
+    def __init__(self, lower: bool, apart: tuple[np.ndarray, np.ndarray] | None = None, space: np.ndarray = SPACE):
+        self.apart, self.space = apart, space
         self.byte_hash = RunHash(0x9E3779B97F4A7C15)
         seen = LOWER if lower else np.arange(256)
         self.code = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))[seen]
 
     def split(self, texts: pa.Array) -> Words:
         data, offsets = text_bytes(texts)
-        word = ~SPACE[data]
+        word = ~self.space[data]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         ends = word.copy()
@@ -107,6 +108,28 @@ class Splitter:
         return Words(data, start, end, np.searchsorted(start, offsets), hashes)
 
 
+class Lexicon:
+    """Numbers distinct words in the order in which they are first met."""
+
+    def __init__(self):
+        self.known = np.empty(0, dtype=np.uint64)  # hashes, sorted
+        self.number = np.empty(0, dtype=np.int64)
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, list[str]]:
+        """Each word's number, and the texts of those that were new."""
+        distinct, where, inverse = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = np.ones(len(distinct), dtype=bool)
+        if len(self.known):
+            new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
+        known = np.concatenate((self.known, distinct[new]))
+        number = np.concatenate((self.number, len(self.known) + np.arange(np.count_nonzero(new))))
+        order = np.argsort(known, kind="stable")
+        self.known, self.number = known[order], number[order]
+        data = words.data.tobytes() if new.any() else b""
+        spans = zip(words.start[where[new]].tolist(), words.end[where[new]].tolist())
+        return self.number[np.searchsorted(self.known, distinct)[inverse]], [data[a:b].decode() for a, b in spans]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and where each begins; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
