@@ -14,18 +14,14 @@ Almost every row is decided in the JVM: ``try_parse_json`` builds a VARIANT and
 ``schema_of_variant`` tells an integer literal (BIGINT) from a fraction (DECIMAL),
 an exponent (DOUBLE), a string, a boolean or JSON null (VOID).
 
-The VARIANT parser differs from strict JSON in two ways: it rejects an object with
-any repeated member name (strict JSON only cares about the checked member), and
-it ignores text after the first complete value. Rows where either could matter
-are sent, and only those, to a small exact Python check (``classify_text``):
-
-* the parse failed but the text starts with ``{`` (it may be an object whose
-  repeated member is not the checked one);
-* the parsed object may be followed by more text. With strings blanked, a single
-  object ends with ``}``, balances its braces and brackets, and has each closing
-  bracket followed only by another one; ``,`` after a closing bracket is
-  legitimate inside nested values, so those rows are also sent, which costs a
-  little Python time and nothing in accuracy.
+Each text is parsed as the first item of an array whose second item is a marker, so
+text after the object shows: the marker is then not second, or something is third.
+
+The VARIANT parser rejects an object with any repeated member name, while only the
+checked member must not repeat. Texts that start with ``{`` and fail to parse are
+therefore sent, and only those, to a small exact Python check (``classify_text``), as
+are texts that hold the marker themselves. An object nested deeper than the parsers
+allow (about 1,000 levels) counts as ``malformed``.
 """
 
 from __future__ import annotations
@@ -48,17 +44,16 @@ REJECT_REASONS = OUTCOMES[1:]
 _MIN_LONG = -(2**63)
 _MAX_LONG = 2**63 - 1
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
-# A JSON string literal, written as an unrolled loop so the regex engine
-# iterates over plain characters instead of recursing once per character.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Follows each text inside the array that is parsed.
+_MARKER = "end-of-json-text-5d1f"
 
 
 class _Object(list):
     """A parsed JSON object, kept as its (name, value) pairs in text order."""
 
 
-class _Integer(int):
-    """A number written as an integer literal."""
+class _Integer(str):
+    """A number written as an integer literal, as its text: it can have any length."""
 
 
 class _Fraction(str):
@@ -93,7 +88,7 @@ def classify_text(text: str | None, field: str = "value") -> tuple[str, int | No
     v = values[0]
     if v is None:
         return NULL_VALUE, None
-    if type(v) is _Integer and _MIN_LONG <= v <= _MAX_LONG:
+    if type(v) is _Integer and len(v) <= 20 and _MIN_LONG <= int(v) <= _MAX_LONG:
         return VALID, int(v)
     return NOT_INTEGER, None
 
@@ -115,28 +110,11 @@ def _python_check(field: str):
     return check.asNondeterministic()
 
 
-def _count(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
-
-
 def _check_name(field: str) -> None:
     if not _NAME.match(field):
         raise ValueError(f"member name must be a plain identifier, got {field!r}")
 
 
-def _maybe_trailing(text: Column) -> Column:
-    """True unless the text, with strings blanked, can only be one object: it
-    ends with ``}``, braces and brackets balance, and every closing bracket is
-    followed only by another closing bracket."""
-    blanked = F.regexp_replace(text, _JSON_STRING, '""')
-    return (
-        ~F.regexp_replace(blanked, r"[ \t\n\r]+$", "").endswith("}")
-        | blanked.rlike(r"[}\]]\s*[^}\]\s]")
-        | (_count(blanked, "{") != _count(blanked, "}"))
-        | (_count(blanked, "[") != _count(blanked, "]"))
-    )
-
-
 def _jvm_outcome(parsed: Column, is_object: Column, member: Column, member_type: Column) -> Column:
     return (
         F.when(~parsed | ~is_object, F.lit(MALFORMED))
@@ -147,11 +125,6 @@ def _jvm_outcome(parsed: Column, is_object: Column, member: Column, member_type:
     )
 
 
-def _send_to_python(text: Column, parsed: Column, is_object: Column, maybe_trailing: Column) -> Column:
-    # JSON white space is space, tab, line feed and carriage return.
-    return (~parsed & text.rlike(r"^[ \t\n\r]*\{")) | (parsed & is_object & maybe_trailing)
-
-
 def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value: str) -> DataFrame:
     """Add ``outcome`` and ``value`` columns for the JSON text column ``text``.
 
@@ -164,51 +137,34 @@ def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value
     _check_name(field)
     t = F.col(text)
     doc = F.col("_doc")
+    alone = (F.try_variant_get(doc, "$[1]", "string") == _MARKER) & F.try_variant_get(doc, "$[2]", "variant").isNull()
+    is_object = F.schema_of_variant(F.try_variant_get(doc, "$[0]", "variant")).startswith("OBJECT<")
     staged = (
-        df.withColumn("_doc", F.try_parse_json(t))
+        df.withColumn("_doc", F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_MARKER}"]'))))
         .withColumns(
             {
                 "_parsed": doc.isNotNull(),
-                "_is_object": F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False)),
-                "_member": F.try_variant_get(doc, f"$.{field}", "variant"),
-                "_maybe_trailing": _maybe_trailing(t),
+                "_is_object": F.coalesce(is_object & alone, F.lit(False)),
+                "_member": F.try_variant_get(doc, f"$[0].{field}", "variant"),
             }
         )
         .drop("_doc")
     )
     parsed, is_object, member = F.col("_parsed"), F.col("_is_object"), F.col("_member")
+    # JSON white space is space, tab, line feed and carriage return.
+    starts_object = F.ltrim(t, F.lit(" \t\n\r")).startswith("{")
     routed = staged.withColumns(
         {
             "_member_type": F.schema_of_variant(member),
-            "_send": _send_to_python(t, parsed, is_object, F.col("_maybe_trailing")),
+            "_send": F.coalesce((~parsed & starts_object) | t.contains(_MARKER), F.lit(False)),
         }
     )
     checked = routed.withColumn("_py", _python_check(field)(F.when(F.col("_send"), t)))
     member_type, send = F.col("_member_type"), F.col("_send")
-    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(member, "$", "bigint"))
+    jvm_value = F.when(is_object & (member_type == "BIGINT"), F.try_variant_get(member, "$", "bigint"))
     return checked.withColumns(
         {
             outcome: F.when(send, F.col("_py.reason")).otherwise(_jvm_outcome(parsed, is_object, member, member_type)),
             value: F.when(send, F.col("_py.value")).otherwise(jvm_value),
         }
-    ).drop("_member", "_parsed", "_is_object", "_maybe_trailing", "_member_type", "_send", "_py")
-
-
-def integer_member(text: Column | str, field: str = "value") -> tuple[Column, Column]:
-    """``(outcome, value)`` Columns for a JSON text column, for use inside one
-    projection: outcome is one of ``OUTCOMES``, value the member as BIGINT when
-    the outcome is ``valid``, else NULL. On a DataFrame, ``tag_integer_member``
-    gives the same result and parses each row only once."""
-    _check_name(field)
-    t = F.col(text) if isinstance(text, str) else text
-    doc = F.try_parse_json(t)
-    parsed = doc.isNotNull()
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
-    member = F.try_variant_get(doc, f"$.{field}", "variant")
-    member_type = F.schema_of_variant(member)
-    send = _send_to_python(t, parsed, is_object, _maybe_trailing(t))
-    checked = _python_check(field)(F.when(send, t))
-    jvm_value = F.when(member_type == "BIGINT", F.try_variant_get(member, "$", "bigint"))
-    outcome = F.when(send, checked["reason"]).otherwise(_jvm_outcome(parsed, is_object, member, member_type))
-    value = F.when(send, checked["value"]).otherwise(jvm_value)
-    return outcome, value
+    ).drop("_member", "_parsed", "_is_object", "_member_type", "_send", "_py")

@@ -20,10 +20,15 @@ from pyspark.sql.types import (
 
 def json_line(*columns: str) -> Column:
     """One compact JSON object per row, members in the given order, NULL written
-    as ``null`` rather than left out; dates as YYYY-MM-DD."""
+    as ``null`` rather than left out; dates as YYYY-MM-DD, times with microseconds."""
     return F.to_json(
         F.struct(*[F.col(c) for c in columns]),
-        {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"},
+        {
+            "ignoreNullFields": "false",
+            "dateFormat": "yyyy-MM-dd",
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        },
     )
 
 

@@ -14,8 +14,9 @@ WHITE_SPACE = r"[ \t\n\x0B\f\r]"
 # A decimal number: optional sign, digits with an optional fraction or a leading
 # point, optional exponent. Matches 2, -3.25, +2, .55, 2e0 and 2.; rejects n/a,
 # 12a, 1d, 1.2.3, --3 and +-8. Java's own parser would also take 1d, 1f and
-# Infinity, so the cast only runs on text that matched.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Infinity, so the cast only runs on text that matched. ``\z`` is the very end; ``$``
+# would also match before a final line-end character.
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +50,7 @@ def split_fields(line: Column | str, sep: str = ",", *, quoted: bool = False) ->
 
 def trim_white_space(c: Column | str) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z", "")
 
 
 def feed_number_status(cell: Column | str) -> Column:

@@ -74,11 +74,16 @@ def header_check(feed: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(feed: DataFrame, *, keep: tuple[str, ...] = SOURCE + ("line",)) -> DataFrame:
+def split_lines(
+    feed: DataFrame, *, keep: tuple[str, ...] = SOURCE + ("line",), headers_gone: bool = False
+) -> DataFrame:
     """Data lines with ``Column1..3`` (NULL where the line is shorter) and
-    ``n_fields``; header lines are dropped."""
+    ``n_fields``; header lines are dropped.
+
+    ``headers_gone`` says that ``fail_on_bad_header`` has dropped them. A filter on the
+    line number would then let the scan skip files that hold only headers, unchecked."""
     parts = split_fields(strip_trailing_cr("line"))
-    return feed.filter(~is_header()).select(
+    return (feed if headers_gone else feed.filter(~is_header())).select(
         *keep,
         *[F.get(parts, i).alias(name) for i, name in enumerate(FEED_COLUMNS)],
         F.size(parts).alias("n_fields"),
@@ -92,15 +97,15 @@ def reject_reason() -> Column:
     )
 
 
-def tag_lines(feed: DataFrame) -> DataFrame:
+def tag_lines(feed: DataFrame, *, headers_gone: bool = False) -> DataFrame:
     """Split data lines with their ``reject_reason``."""
-    return split_lines(feed).withColumn("reject_reason", reject_reason())
+    return split_lines(feed, headers_gone=headers_gone).withColumn("reject_reason", reject_reason())
 
 
-def rejects(feed: DataFrame) -> DataFrame:
+def rejects(feed: DataFrame, *, headers_gone: bool = False) -> DataFrame:
     """Every data line that cannot be cleaned, as it occurs, with its reason."""
     return (
-        tag_lines(feed)
+        tag_lines(feed, headers_gone=headers_gone)
         .filter(F.col("reject_reason").isNotNull())
         .select("file_name", "line_no", "landed_at", "line", "reject_reason")
     )

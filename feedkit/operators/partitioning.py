@@ -7,6 +7,9 @@ parsing, Python checks) runs on one core. ``spread`` adds a round-robin
 repartition only in that case; an input already split into at least as many
 partitions as task slots, which is the normal case on a large cluster, is
 returned unchanged and pays no shuffle.
+
+Use it on table scans only. Counting the partitions of anything that has a shuffle
+below it runs that shuffle.
 """
 
 from __future__ import annotations

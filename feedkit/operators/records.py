@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkit.functions.json_member import OUTCOMES, VALID, tag_integer_member
-from feedkit.operators.partitioning import spread
 
 
 def tag_integer_records(
@@ -16,7 +15,7 @@ def tag_integer_records(
     BIGINT ``field`` to every row; the input columns are kept. Parsing is the
     expensive part, so input that arrives in fewer splits than task slots is
     spread first."""
-    return tag_integer_member(spread(df), text, field, outcome, field)
+    return tag_integer_member(df, text, field, outcome, field)
 
 
 def valid_records(tagged: DataFrame, *, keep: tuple[str, ...] = ("id", "value", "received_at")) -> DataFrame:

@@ -23,7 +23,7 @@ from feedkit.operators import feed as feed_ops
 from feedkit.operators import filters
 from feedkit.operators.records import outcome_counts, rejected_records as reject_rows, tag_integer_records
 from feedkit.operators.records import valid_records as valid_rows
-from feedkit.operators.partitioning import session_slots
+from feedkit.operators.partitioning import session_slots, spread
 from feedkit.operators.transform import chain, flat_map
 from feedkit.plans import feed_cleaning, squares
 from feedkit.plans import stock_report as report
@@ -228,7 +228,7 @@ def stream_non_negative_squares(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _tagged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tag_integer_records(read_table(spark, tables_dir, "raw_records"))
+    return tag_integer_records(spread(read_table(spark, tables_dir, "raw_records")))
 
 
 def valid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +251,7 @@ def _validated(spark: SparkSession, tables_dir: str, keep: str) -> DataFrame:
         spark,
         fresh_folder(spark, f"validated_{keep}_squares"),
         fresh_folder(spark, f"validated_{keep}_rejects"),
-        tables={"raw_records": read_table(spark, tables_dir, "raw_records")},
+        tables={"raw_records": spread(read_table(spark, tables_dir, "raw_records"))},
         keep=keep,
     )
     return _read_squares(spark, run.squares_path)

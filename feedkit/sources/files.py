@@ -1,17 +1,18 @@
 """Read landed delimited text files as one row per line.
 
-Each file is read with Spark's text source, split by byte ranges across tasks.
-Line numbers are rebuilt without moving any line between tasks:
-
-* every line gets a position from ``monotonically_increasing_id``: the task's
-  partition number in the upper bits and a running count below, so the lines
-  of one file split hold consecutive positions inside one partition;
-* one small aggregate gives each split its first position and line count, and a
-  window over the splits of each file (one row per split, never per line) gives
-  the lines in the file's earlier splits;
-* each line finds its split by partition number and position range in a
-  broadcast table of four numbers per split. The Spark driver already holds one entry
-  per split to plan the scan, so this table has the same proven bound.
+Each file is read once with Spark's text source, split by byte ranges across tasks, and
+written to the shared checkpoint folder with each line's split and position. Line
+numbers are rebuilt from there, without moving a line between tasks:
+
+* a line's position comes from ``monotonically_increasing_id``, which counts up without
+  a gap inside a split;
+* one small aggregate gives each split its first position and line count, and a window
+  over the splits of each file (one row per split, never per line) gives the lines in
+  the file's earlier splits;
+* each line finds its split in a broadcast table of one row per split. The Spark driver
+  already holds one entry per split to plan the scan, so this table has the same bound.
+
+Positions and counts come from one scan, so it does not matter how Spark cuts the files.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_PARTITION_SHIFT = 33
+from feedkit.session import fresh_folder
 
 
 def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     text, where the feed parser drops it. ``landed_at`` is the file's
     modification time.
     """
-    raw = (
+    scanned = (
         spark.read.option("lineSep", "\n")
         .text(list(paths) if not isinstance(paths, str) else paths)
         .select(
@@ -42,19 +43,13 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
             F.monotonically_increasing_id().alias("pos"),
         )
     )
-    splits = raw.groupBy("file_name", "block_start").agg(
-        F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines")
-    )
+    folder = fresh_folder(spark, "landed-lines")
+    scanned.write.parquet(folder)
+    raw = spark.read.schema(scanned.schema).parquet(folder)
+    split = ["file_name", "block_start"]
+    splits = raw.groupBy(*split).agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n_lines"))
     by_file = Window.partitionBy("file_name").orderBy("block_start")
-    offsets = splits.select(
-        F.shiftright("first_pos", _PARTITION_SHIFT).alias("split_part"),
-        "first_pos",
-        (F.col("first_pos") + F.col("n_lines") - 1).alias("last_pos"),
-        # line_no = pos + shift: lines in earlier splits, plus the position within this split
-        (F.sum("n_lines").over(by_file) - F.col("n_lines") - F.col("first_pos") + 1).alias("shift"),
-    )
-    located = raw.withColumn("part", F.shiftright("pos", _PARTITION_SHIFT)).join(
-        F.broadcast(offsets),
-        (F.col("part") == F.col("split_part")) & F.col("pos").between(F.col("first_pos"), F.col("last_pos")),
-    )
+    # line_no = pos + shift: lines in earlier splits, plus the position within this split
+    shift = F.sum("n_lines").over(by_file) - F.col("n_lines") - F.col("first_pos") + 1
+    located = raw.join(F.broadcast(splits.select(*split, shift.alias("shift"))), split)
     return located.select("file_name", (F.col("pos") + F.col("shift")).alias("line_no"), "line", "landed_at")

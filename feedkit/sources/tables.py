@@ -34,12 +34,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read table ``name`` as a file stream: files that land in ``tables_dir`` under
-    the table's name are picked up once each, in modification order."""
-    reader = (
-        spark.readStream.schema(schemas.struct(schemas.TABLES[name]))
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    """Read table ``name`` as a file stream, whether it is one file or a folder of part
+    files: each file is picked up once, in modification order."""
+    reader = spark.readStream.schema(schemas.struct(schemas.TABLES[name]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(tables_dir.rstrip("/")), schemas.TABLES[name])
+    # A stream takes a folder or a pattern, not the path of one file; this pattern fits
+    # the table's own path alone.
+    return conform(reader.parquet(table_path(tables_dir, name)[:-1] + "[t]"), schemas.TABLES[name])

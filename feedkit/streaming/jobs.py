@@ -134,7 +134,7 @@ def start_clean_feed(
     """Clean landed lines as they arrive. Raw three-cell lines are deduplicated
     across the whole stream in the state store; rejected lines go to
     ``quarantine``. A delivery whose header is wrong stops the query."""
-    tagged = feed_ops.tag_lines(feed_cleaning.checked_lines(feed))
+    tagged = feed_ops.tag_lines(feed_cleaning.checked_lines(feed), headers_gone=True)
     # Two stateful dedups. The first is keyed by the line and a salt taken from
     # the line's position, so the copies of one line spread over ``copy_salts``
     # tasks however many there are; the second, keyed by the line alone, then
@@ -193,10 +193,15 @@ def start_stock_report(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = skew_join(
-            catalogue, batch, "product_id", hot=hot_keys(batch, "product_id", hot_rows), large_rows_distinct=True
-        )
-        report_columns(pairs, **column_params).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        # Read more than once below; each read would repeat the deduplication.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pairs = skew_join(
+                catalogue, batch, "product_id", hot=hot_keys(batch, "product_id", hot_rows), large_rows_distinct=True
+            )
+            report_columns(pairs, **column_params).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = (
         distinct.writeStream.foreachBatch(write_batch)

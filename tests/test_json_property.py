@@ -65,7 +65,7 @@ def test_feed_number_parse_agrees_with_python(spark, cells):
         t = c.strip(" \t\n\x0b\f\r")
         if t == "":
             expected = ("blank", None)
-        elif re.fullmatch(DECIMAL_PATTERN.strip("^$"), t):
+        elif re.fullmatch(DECIMAL_PATTERN.removeprefix("^").removesuffix(r"\z"), t):
             expected = ("number", float(t))
         else:
             expected = ("not_numeric", None)

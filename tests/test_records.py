@@ -2,7 +2,8 @@ import datetime as dt
 
 import pytest
 
-from feedkit.functions.json_member import OUTCOMES, classify_text, integer_member
+from feedkit.functions import json_member
+from feedkit.functions.json_member import OUTCOMES, classify_text
 from feedkit.operators import records
 from feedkit.sources.tables import read_table
 from tests.helpers import duckdb_rows, multiset
@@ -113,13 +114,37 @@ def test_outcome_counts_report_zero(spark):
     assert counts == {"valid": 1, "malformed": 0, "missing_field": 0, "null_value": 0, "not_integer": 0}
 
 
-def test_integer_member_on_another_field(spark):
+def test_member_of_another_name(spark):
     df = spark.createDataFrame([(1, '{"qty": 5, "value": "x"}'), (2, '{"qty": 1.5}')], "id BIGINT, payload STRING")
-    outcome, value = integer_member("payload", "qty")
-    got = {r.id: (r.o, r.v) for r in df.select("id", outcome.alias("o"), value.alias("v")).collect()}
+    got = {r.id: (r.outcome, r.qty) for r in records.tag_integer_records(df, field="qty").collect()}
     assert got == {1: ("valid", 5), 2: ("not_integer", None)}
     with pytest.raises(ValueError):
-        integer_member("payload", "a.b")
+        records.tag_integer_records(df, field="a.b")
+
+
+def test_very_long_integers_and_text_after_the_object(spark):
+    marker = json_member._MARKER
+    texts = {
+        '{"value": ' + "7" * 5000 + "}": "not_integer",
+        '{"value": -' + "7" * 5000 + ', "a": 1, "a": 2}': "not_integer",
+        '{"value": 1} {"value": 2}': "malformed",
+        '{"value": 1}, {"value": 2}': "malformed",
+        '{"value": 1}]': "malformed",
+        '{"value": 1},"' + marker + '"],["': "malformed",
+        '{"value": 1, "note": "' + marker + '"}': "valid",
+        ' \t\r\n{"value": 1, "a": 1, "a": 2} ': "valid",
+        "": "malformed",
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "id BIGINT, payload STRING")
+    assert {r.payload: r.outcome for r in records.tag_integer_records(df).collect()} == texts
+
+
+def test_tagging_starts_no_job(spark):
+    grouped = spark.range(100).selectExpr("id % 7 AS id", "'{}' AS payload").groupBy("id").agg({"payload": "max"})
+    spark.sparkContext.setJobGroup("tagging", "")
+    records.tag_integer_records(grouped.toDF("id", "payload"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("tagging")
 
 
 def test_each_record_is_parsed_once_and_checked_in_python_once(spark, tables_dir):

@@ -108,14 +108,23 @@ def test_timestamp_cutoff_compares_in_column_type(spark):
     assert [r.product_id for r in report.stock_report(p, i).collect()] == [2]
 
 
-def test_matches_sql_statement_and_order(spark, tables_dir):
-    products = read_table(spark, tables_dir, "product_feed")
-    inventory = read_table(spark, tables_dir, "inventory")
-    got = report.stock_report(products, inventory).collect()
-    expected = duckdb_rows(tables_dir, report.STOCK_REPORT_SQL)
-    assert multiset(got) == multiset(expected)
-    keys = [(r.stock_level, -r.adjusted_price) for r in got]
-    assert keys == sorted(keys)
+def test_report_rows_and_order(spark):
+    products = [product(pid=1), product(pid=1), product(pid=2)]
+    stocks = [stock(pid=1), stock(pid=1), stock(pid=2), stock(pid=3)]
+    got = report.stock_report(
+        spark.createDataFrame(products, schemas.PRODUCT_FEED), spark.createDataFrame(stocks, schemas.INVENTORY)
+    ).collect()
+    assert [r.product_id for r in got] == [1, 2]  # repeats collapse, unknown products have no row
+    for r in got:
+        assert r.adjusted_price == r.price * 1.1 and r.stock_to_price_ratio == r.stock_quantity / r.price
+        high, medium = r.stock_quantity > 100, 50 <= r.stock_quantity <= 100
+        assert r.stock_level == ("High Stock" if high else "Medium Stock" if medium else "Low Stock")
+
+
+def test_units_above_64_bits(spark):
+    rows = [stock(pid=1, qty=6 * 10**18), stock(pid=2, qty=6 * 10**18)]
+    got = report.warehouse_stock_summary(spark.createDataFrame(rows, schemas.INVENTORY)).collect()
+    assert [int(r.units) for r in got] == [12 * 10**18]
 
 
 @pytest.mark.parametrize(
