@@ -15,12 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedkit.llm.tables import saved
+from feedkit.llm.tables import saved, small
 
 SHINGLE_WORDS = 5
 THRESHOLD = 75
 MISS = 1e-9
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -36,11 +35,6 @@ def shingles(column: str, value: str) -> Column:
     return F.expr(f"transform(IF(size({column}) = 0, CAST(array() AS ARRAY<INT>), {starts}), i -> {run})")
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it has MAX_BROADCAST_ROWS rows at most."""
-    return F.broadcast(df) if df.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS else df
-
-
 def item_sketches(items: DataFrame) -> DataFrame:
     """(item_id, hash) of the shingles to search for."""
     hashed = items.select("item_id", words(F.col("text")).alias("w")).select(

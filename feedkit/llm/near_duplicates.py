@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkit.llm.hyperminhash import similarity, sketches
-from feedkit.llm.tables import components, saved
+from feedkit.llm.tables import components, saved, small
 from feedkit.llm.words import RunHash, Splitter, Words, pieces
 
 SHINGLE_WORDS = 5
@@ -142,9 +142,10 @@ def confirmed_links(docs: DataFrame, family: DataFrame) -> DataFrame:
         "doc_id", "family", "block",
         F.explode(F.expr("IF(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), b -> b != block))")).alias("other"),
     ).select("doc_id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    paired = saved(paired, "blocks")
     kind = docs.schema["doc_id"].dataType
     return (
-        docs.select("doc_id", "text").join(paired, "doc_id")
+        docs.select("doc_id", "text").join(small(paired), "doc_id")
         .groupBy("family", "low", "high")
         .applyInArrow(block_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
     )
@@ -184,5 +185,5 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document of each group of near duplicates."""
-    gone = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = saved(near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "near-duplicates")
+    return docs.join(small(gone), "doc_id", "left_anti").select(docs.columns)
