@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkit.llm.tables import short_batches
 from feedkit.llm.words import pieces
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,6 +68,7 @@ def cut_text(text: str) -> Iterator[tuple[int, str]]:
             return
 
 
+@short_batches
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids) per row of ``docs`` (doc_id, text); ids are little-endian unsigned
     32-bit integers. A null text is encoded as an empty one."""
@@ -117,6 +119,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         spread.groupBy("doc_id", "digest").applyInArrow(stitch, out))
 
 
+@short_batches
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` (doc_id, ids) with a further column ``decoded``, the bytes that the
     ids stand for. Null ids decode to no bytes."""

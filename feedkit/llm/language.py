@@ -1,8 +1,8 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
 Training counts n-grams per language in Spark; the model is one log-probability for
-each of BUCKETS hash buckets and each language, and is broadcast. Scoring adds up the
-rows of that matrix that a text's n-grams select, for many texts at once.
+each of BUCKETS hash buckets and each language, and goes to every task. Scoring adds up
+the rows of that matrix that a text's n-grams select, for many texts at once.
 
 The model may be fitted on a sample: about MAX_TRAINING_ROWS labelled rows, chosen by
 a hash of doc_id. Every text is scored whole.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedkit.llm.tables import short_batches
 from feedkit.llm.words import LOWER, RunHash, mix, pieces, text_bytes
 
 BUCKET_BITS = 16
@@ -59,6 +60,7 @@ class LanguageModel:
     prior: np.ndarray
 
 
+@short_batches
 def count_ngrams(labelled: DataFrame) -> DataFrame:
     """(lang, bucket, n) from rows of (text, lang); bucket -1 counts documents."""
 
@@ -100,17 +102,17 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageMod
     return LanguageModel(languages, weights.astype(np.float32), np.log(counts[-1] / max(counts[-1].sum(), 1)))
 
 
+@short_batches
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) per row: the likeliest language and its probability.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text
     when the model knows no language. Ties go to the first language by name."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, known = NGrams(), shared.value
+        grams, known = NGrams(), model
         names = np.array([*known.languages, UNDETERMINED], dtype=object)
         for piece in pieces(batches):
             total = np.tile(known.prior, (piece.num_rows, 1))

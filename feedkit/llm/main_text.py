@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkit.llm.boosting import BoostedTrees
+from feedkit.llm.tables import short_batches
 
 TRAINING_PAGES = 500
 TOKEN_SLOTS = 32
@@ -177,6 +178,7 @@ def text_of(page: list[Element], kept: np.ndarray) -> str:
     return " ".join("".join(parts).split())
 
 
+@short_batches
 def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> BoostedTrees | None:
     """Fit on about ``limit`` pages that mark their article, chosen by a hash of the page.
     None if no page does. Features are made in tasks; the driver gets those of the sample."""
@@ -199,17 +201,17 @@ def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> BoostedTrees | None:
     return BoostedTrees().fit(np.concatenate([np.frombuffer(r["features"], np.float32) for r in rows]).reshape(len(labels), -1), labels)
 
 
+@short_batches
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     The text is empty for a null or empty page and for one without an article. If no page
     of the table marks its article, all text but that of scripts, styles and forms counts."""
-    model = pages.sparkSession.sparkContext.broadcast(train(pages))
+    trees = train(pages)
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()),
                            T.StructField("n_chars", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = model.value
         for whole in batches:
             for at in range(0, whole.num_rows, PAGES_AT_ONCE):
                 batch = whole.slice(at, PAGES_AT_ONCE)

@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkit.llm.hyperminhash import similarity, sketches
-from feedkit.llm.tables import components, saved, small
+from feedkit.llm.tables import components, saved, short_batches, small
 from feedkit.llm.words import RunHash, Splitter, Words, pieces
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 BUCKETS = 128
 BAND_ROWS = 4
-BLOCK_DOCS = 256
+BLOCK_DOCS = 64
 COPY_SALTS = 32
 
 
@@ -54,6 +54,7 @@ def shingle_sets(words: Words, hasher: RunHash, length: int) -> tuple[np.ndarray
     return hashes[new], np.searchsorted(owner[new], np.arange(len(count) + 1))
 
 
+@short_batches
 def sketch_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, class, registers) per row; class is a digest of the set,
     null when the set is empty."""
@@ -134,6 +135,7 @@ def block_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(left, kind), "b": pa.array(right, kind)})
 
 
+@short_batches
 def confirmed_links(docs: DataFrame, family: DataFrame) -> DataFrame:
     """(a, b): links that connect every two similar documents of one family."""
     blocks = family.groupBy("family").agg(F.ceil(F.count("doc_id") / F.lit(BLOCK_DOCS)).alias("blocks"))

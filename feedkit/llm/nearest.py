@@ -11,7 +11,7 @@
   nearest. Lists and their queries are cut into blocks, so one task compares two blocks
   with one matrix product, in double precision on the vectors as given.
 
-The driver holds the sample and MAX_LISTS centroids at most, which are broadcast.
+The driver holds the sample and MAX_LISTS centroids at most, which go to every task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedkit.llm.tables import saved
+from feedkit.llm.tables import saved, short_batches
 from feedkit.operators.joins import skew_join
 
 SAMPLE_ROWS = 20_000
@@ -110,11 +110,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def to_lists(nodes: DataFrame, lists, query: bool) -> DataFrame:
+@short_batches
+def to_lists(nodes: DataFrame, index: Lists, query: bool) -> DataFrame:
     """(list, node, low, data): each vector, as bytes, in every list that it belongs to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: Lists = lists.value
         width = max(LEAST_WIDTH, int(MOST_PROBES * len(index.centroids))) if query else 8 * COPIES
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
@@ -142,6 +142,7 @@ def in_blocks(rows: DataFrame, name: str) -> DataFrame:
     return placed.groupBy("list", "block").agg(F.collect_list(F.struct("node", "low", "data")).alias(name)).drop("block")
 
 
+@short_batches
 def compare(pairs: DataFrame, best: int) -> DataFrame:
     """(query, node, low, score): each query's best nodes within each pair of blocks."""
 
@@ -194,7 +195,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share).select("vector").limit(SAMPLE_ROWS).toPandas()
     if sample.empty:
         sample = nodes.select("vector").limit(SAMPLE_ROWS).toPandas()
-    lists = vectors.sparkSession.sparkContext.broadcast(fit(np.stack(sample["vector"]).astype(np.float64), longest, count))
+    lists = fit(np.stack(sample["vector"]).astype(np.float64), longest, count)
 
     entries = in_blocks(to_lists(nodes, lists, query=False), "entries")
     pairs = in_blocks(to_lists(query_nodes, lists, query=True), "queries").join(entries, "list")

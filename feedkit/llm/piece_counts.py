@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from feedkit.llm.tables import short_batches
 from feedkit.llm.words import Lexicon, Splitter, pieces, text_bytes
 
 UNKNOWN_PENALTY = 10.0
 WORD_START = "▁"
 BETWEEN = "\0"  # between words while they are counted; in no piece
 BLANK = np.arange(256) == 32
-PIECE_BYTES = 1 << 22
 MAX_WORDS = 2_000_000
 
 
@@ -76,6 +76,7 @@ class PieceCounter:
         return out
 
 
+@short_batches
 def count_tokens(docs: DataFrame, scored: list[tuple[str, float]]) -> DataFrame:
     """(doc_id, n_tokens) per row of ``docs`` (doc_id, text); null and empty texts have
     none. ``scored`` is the vocabulary, a few MB at most, and is broadcast."""
@@ -87,7 +88,7 @@ def count_tokens(docs: DataFrame, scored: list[tuple[str, float]]) -> DataFrame:
         counter, splitter = PieceCounter(vocabulary.value), Splitter(lower=False, space=BLANK)
         blank = counter.count([""])[0]
         lexicon, counts = Lexicon(), np.empty(0, dtype=np.int64)
-        for piece in pieces(batches, size=PIECE_BYTES):
+        for piece in pieces(batches):
             if len(counts) > MAX_WORDS:
                 lexicon, counts = Lexicon(), counts[:0]
             words = splitter.split(piece.column("text"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkit.llm.tables import saved
+from feedkit.llm.tables import saved, short_batches
 from feedkit.llm.words import SPACE, RunHash, Splitter, Words, pieces, text_bytes
 from feedkit.operators.joins import skew_join
 
@@ -71,6 +71,7 @@ class Paths:
         return self.window.of(self.sums, self.at[self.start], self.at[self.end - 1] + WINDOW)
 
 
+@short_batches
 def path_rows(docs: DataFrame) -> DataFrame:
     """(anchor, path, doc_id) for every path of every document."""
     schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("path", T.LongType()),
@@ -90,6 +91,7 @@ def path_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema)
 
 
+@short_batches
 def window_rows(docs: DataFrame) -> DataFrame:
     """(anchor, window, doc_id) for every window whose anchor is in the row's list
     ``anchors``."""
@@ -159,6 +161,7 @@ def repeat_marks(docs: DataFrame) -> DataFrame:
     return hits.select("doc_id", "whole").join(late, "doc_id", "full")
 
 
+@short_batches
 def cut(docs: DataFrame, keep_clean: bool) -> DataFrame:
     """Drop repeated passages: the columns of ``docs`` but the text as struct ``row``,
     then n_words, n_removed and ``kept``, the words that stay, joined by one space.

@@ -3,12 +3,29 @@ so that a lost executor costs one task and not the steps before it."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedkit.session import fresh_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def short_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Marks a function whose first argument is a DataFrame of long texts that goes
+    through Arrow. It lowers the session's batch size from 64 MB to 8 MB: several batches
+    are in memory for each task, in the JVM and in Python."""
+
+    @wraps(operator)
+    def limited(df: DataFrame, *args, **options) -> DataFrame:
+        df.sparkSession.conf.set(ARROW_BATCH, "8m")
+        return operator(df, *args, **options)
+
+    return limited
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
+from feedkit.llm.tables import short_batches
 from feedkit.llm.words import Lexicon, Splitter, pieces
 
 BLOCK_TOKENS = 1 << 20
-PIECE_BYTES = 1 << 22  # large, as a word is looked up once for each piece
 SHARD_DOCS = 20_000
 MAX_SHARDS = 20_000
 SAMPLE = 256
@@ -93,8 +93,20 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is text
         self.splitter = Splitter(lower=True, apart=(LETTER, MARK))
+        # A word of a-z alone that the normalizer and the pre-tokenizer leave as it is needs
+        # only the model, at less than half the cost.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        normal = self.tokenizer.normalizer.normalize_str(letters) if self.tokenizer.normalizer else letters
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(letters) if self.tokenizer.pre_tokenizer else [(letters, None)]
+        self.bare = Tokenizer(self.tokenizer.model) if normal == letters and [w for w, _ in split] == [letters] else None
         self.forget()
 
+    def ids_of(self, words: list[str]) -> list[list[int]]:
+        plain = [self.bare is not None and w.isascii() and w.isalpha() for w in words]
+        bare = iter(self.bare.encode_batch_fast([w.lower() for w, p in zip(words, plain) if p], add_special_tokens=False) if any(plain) else ())
+        rest = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
+        return [next(bare if p else rest).ids for p in plain]
+
     def forget(self) -> None:
         self.lexicon, self.ends, self.ids = Lexicon(), np.zeros(1, dtype=np.int64), np.empty(0, dtype="<u4")
 
@@ -105,7 +117,7 @@ class WordEncoder:
         words = self.splitter.split(texts)
         number, new = self.lexicon.look_up(words)
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self.ids_of(new)
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])))
             self.ids = np.concatenate((self.ids, np.array(list(chain.from_iterable(found)), "<u4")))
         length = self.ends[number + 1] - self.ends[number]
@@ -114,6 +126,7 @@ class WordEncoder:
         return self.ids[at], ends[words.first]
 
 
+@short_batches
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids) per row: the text's ids, then ``end_id``, as little-endian unsigned
     32-bit integers. A null text has the end id alone."""
@@ -123,7 +136,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = WordEncoder(model.value), np.array([end_id], "<u4").tobytes()
-        for piece in pieces(batches, size=PIECE_BYTES):
+        for piece in pieces(batches):
             ids, first = encoder.encode(piece.column("text"))
             data, first = memoryview(ids).cast("B"), (4 * first).tolist()
             yield pa.RecordBatch.from_arrays(
@@ -133,6 +146,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+@short_batches
 def write_token_file(encoded: DataFrame, folder: str, doc_ids: DataFrame) -> None:
     """Write (doc_id, ids) as blocks in ascending order of doc_id, a number. Null ids
     come first; rows with one doc_id follow each other in the order of their ids' bytes.
@@ -211,6 +225,7 @@ def read_document(spark: SparkSession, folder: str, doc_id) -> np.ndarray | None
     return ids[ends.select(i - 1) if i else 0 : ends.select(i)]
 
 
+@short_batches
 def document_index(blocks: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every document in a token file's blocks."""
     key = blocks.schema["doc_ids"].dataType.elementType

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -121,10 +122,9 @@ class Lexicon:
         new = np.ones(len(distinct), dtype=bool)
         if len(self.known):
             new = self.known[np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)] != distinct
-        known = np.concatenate((self.known, distinct[new]))
-        number = np.concatenate((self.number, len(self.known) + np.arange(np.count_nonzero(new))))
-        order = np.argsort(known, kind="stable")
-        self.known, self.number = known[order], number[order]
+        place = np.searchsorted(self.known, distinct[new])
+        number = len(self.known) + np.arange(len(place))
+        self.known, self.number = np.insert(self.known, place, distinct[new]), np.insert(self.number, place, number)
         data = words.data.tobytes() if new.any() else b""
         spans = zip(words.start[where[new]].tolist(), words.end[where[new]].tolist())
         return self.number[np.searchsorted(self.known, distinct)[inverse]], [data[a:b].decode() for a, b in spans]
@@ -139,15 +139,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``size`` bytes of text, one document at least, so that working
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of about PIECE_BYTES bytes of text, one document at least, so that working
     arrays stay small whatever the batch size."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, offsets = text_bytes(batch.column(column))
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE_BYTES, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
