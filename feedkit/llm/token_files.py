@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from feedkit.llm.tables import short_batches
 from feedkit.llm.words import Lexicon, Splitter, pieces
 
-BLOCK_TOKENS = 1 << 20
-SHARD_DOCS = 20_000
+BLOCK_TOKENS = 1 << 18
+SHARD_DOCS = 5_000
 MAX_SHARDS = 20_000
 SAMPLE = 256
 LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
