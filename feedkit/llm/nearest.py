@@ -40,6 +40,7 @@ PROBE_RATIO = 1.1
 MOST_PROBES = 2 / 3
 LEAST_WIDTH = 64
 BLOCK = 512
+HELD_ROWS = 1_000_000
 
 
 @dataclass
@@ -62,12 +63,12 @@ class Lists:
 
         def visit(found: np.ndarray) -> None:
             new = ~seen[rows, found]
-            far = np.sqrt(((points[:, None] - self.centroids[found]) ** 2).sum(axis=2))
-            distance[rows, found] = far
+            distance[rows, found] = np.sqrt(((points[:, None] - self.centroids[found]) ** 2).sum(axis=2))
             open_[rows, found] |= new
             seen[rows, found] = True
 
-        visit(np.broadcast_to(np.linspace(0, total - 1, width).astype(int), (n, width)))
+        for some in np.array_split(np.linspace(0, total - 1, width).astype(int), -(-width // NEIGHBOURS)):
+            visit(np.broadcast_to(some, (n, len(some))))
         while True:
             best = np.argpartition(distance, width - 1, axis=1)[:, :width]
             waiting = np.where(open_[rows, best], distance[rows, best], np.inf)
@@ -142,30 +143,64 @@ def in_blocks(rows: DataFrame, name: str) -> DataFrame:
     return placed.groupBy("list", "block").agg(F.collect_list(F.struct("node", "low", "data")).alias(name)).drop("block")
 
 
+def best_pairs(x: np.ndarray, y: np.ndarray, best: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``x``, row of ``y`` and inner product of at least the ``best`` pairs of each
+    row of ``x``, with all pairs that tie with the last of them.
+
+    A matrix product finds them. Their scores are then added up component by component, so
+    that equal vectors score equally in every block."""
+    rough = x @ y.T
+    last = max(len(y) - best, 0)
+    error = 4 * x.shape[1] * np.finfo(float).eps * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
+    row, column = np.nonzero(rough >= (np.partition(rough, last, axis=1)[:, last] - error)[:, None])
+    score = np.zeros(len(row))
+    for d in range(x.shape[1]):
+        score += x[row, d] * y[column, d]
+    return row, column, score
+
+
+def merged(found: list[np.ndarray], best: int) -> np.ndarray:
+    """Each query's ``best`` nodes of all that were found; one found twice counts once."""
+    rows = np.concatenate(found)
+    rows = rows[np.lexsort((rows["node"], rows["low"], -rows["score"], rows["query"]))]
+    query, node = rows["query"], rows["node"]
+    rows = rows[np.append(True, (query[1:] != query[:-1]) | (node[1:] != node[:-1]))[: len(rows)]]
+    place = np.arange(len(rows)) - np.searchsorted(rows["query"], rows["query"])
+    return rows[place < best]
+
+
 @short_batches
 def compare(pairs: DataFrame, best: int) -> DataFrame:
-    """(query, node, low, score): each query's best nodes within each pair of blocks."""
+    """(query, node, low, score): each query's best nodes within all pairs of blocks that
+    one task compares. A task holds about HELD_ROWS rows and hands them on beyond that."""
 
     def unpack(entries: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         flat = entries.flatten()
         data = np.frombuffer(b"".join(flat.field("data").to_pylist()), "<f8").reshape(len(flat), -1)
         return flat.field("node").to_numpy(), flat.field("low").to_numpy(), data
 
+    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows[c])) for c in rows.dtype.names], names=rows.dtype.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for k in range(batch.num_rows):
                 query, _, x = unpack(batch.column("queries").slice(k, 1))
                 node, low, y = unpack(batch.column("entries").slice(k, 1))
-                # Component by component, so that equal vectors score equally in every block.
-                score = np.zeros((len(x), len(y)))
-                for d in range(x.shape[1]):
-                    score += x[:, d, None] * y[None, :, d]
-                order = np.lexsort((np.broadcast_to(low, score.shape), -score), axis=1)[:, :best]
-                rows = np.repeat(np.arange(len(x)), order.shape[1])
-                order = order.ravel()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query[rows]), pa.array(node[order]), pa.array(low[order]), pa.array(score[rows, order])],
-                    names=["query", "node", "low", "score"])
+                row, column, score = best_pairs(x, y, best)
+                found = np.empty(len(row), dtype=[("query", "<i8"), ("node", "<i8"), ("low", "<i8"), ("score", "<f8")])
+                found["query"], found["node"], found["low"], found["score"] = query[row], node[column], low[column], score
+                held.append(found)
+                size += len(found)
+                if size > HELD_ROWS:
+                    held = [merged(held, best)]
+                    size = len(held[0])
+                    if size > HELD_ROWS // 2:
+                        yield batch_of(held[0])
+                        held, size = [], 0
+        if held:
+            yield batch_of(merged(held, best))
 
     return pairs.select("queries", "entries").mapInArrow(run, "query BIGINT, node BIGINT, low BIGINT, score DOUBLE")
 
