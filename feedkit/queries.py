@@ -25,7 +25,8 @@ from feedkit.operators.records import outcome_counts, rejected_records as reject
 from feedkit.operators.records import valid_records as valid_rows
 from feedkit.operators.partitioning import session_slots, spread
 from feedkit.operators.transform import chain, flat_map
-from feedkit.plans import feed_cleaning, squares
+from feedkit.plans import catalogue, feed_cleaning, squares
+from feedkit.plans import feed_calendar as calendar
 from feedkit.plans import stock_report as report
 from feedkit.session import fresh_folder
 from feedkit.sinks.rows import JsonFileSender, append_rows, deliver_batches, read_target
@@ -90,6 +91,29 @@ def warehouse_stock_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.warehouse_stock_summary(read_table(spark, tables_dir, "inventory"))
 
 
+def catalogue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the catalogue's versions in a new target, in two instalments of which the
+    second repeats the first; read their dated history back."""
+    products, target = read_table(spark, tables_dir, "product_feed"), fresh_folder(spark, "catalogue_history")
+    catalogue.extend_catalogue(products.where("last_updated IS NOT NULL"), target)
+    catalogue.extend_catalogue(products, target)
+    return catalogue.read_catalogue_history(spark, target)
+
+
+def catalogue_stock_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose catalogue entry and stock disagree."""
+    return catalogue.catalogue_stock_mismatches(
+        read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory")
+    )
+
+
+def stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock on hand at current prices, per warehouse and category."""
+    return catalogue.stock_valuation(
+        read_table(spark, tables_dir, "product_feed"), read_table(spark, tables_dir, "inventory")
+    )
+
+
 def stock_report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report as JSON lines (the folder is replaced) and read it back."""
     out = fresh_folder(spark, "stock_report_json")
@@ -326,6 +350,11 @@ def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.delivery_report(_feed(spark, tables_dir))
 
 
+def feed_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files landed, late or again for every business day."""
+    return calendar.feed_calendar(_feed(spark, tables_dir))
+
+
 def clean_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that cannot be cleaned, with where they came from and why."""
     return feed_ops.rejects(_feed(spark, tables_dir))
