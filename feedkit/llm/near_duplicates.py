@@ -2,13 +2,15 @@
 
 1. Each document becomes its set of distinct five-word shingles and a sketch of
    BUCKETS registers. Documents with one set are one class from here on.
-2. Runs of BAND_ROWS registers are hashed. Documents that share such a hash with
-   another are candidates, and candidates reachable from each other form a family.
-3. Families are cut into blocks, and every pair of blocks is compared in one task:
-   first by sketch similarity, corrected for chance, then on the full sets. A task
-   returns only links that join what it had not joined yet, so a group of n near
-   copies gives about n links, not n * n.
-4. Connected components of the links are the groups.
+2. Runs of BAND_ROWS registers, called bands, are hashed. Documents that share a band
+   are candidates.
+3. Each candidate is compared with its hub, the smallest document of most of its bands,
+   and with the others of its block around that hub. This joins a group of n near copies
+   in about n / BLOCK_DOCS tasks.
+4. Only bands whose documents are still apart are compared in full, block by block.
+   Every comparison looks at sketch similarity first, corrected for chance, then at the
+   full sets. A task returns only links that join what it had not joined yet.
+5. Connected components of the links are the groups.
 
 At a similarity of 0.75 a pair misses all 32 bands with a chance of 5 in a million.
 """
@@ -85,8 +87,9 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def families(classes: DataFrame) -> DataFrame:
-    """(doc_id, family) of documents that share a band of registers with another."""
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """(doc_id, key, low) for each band of registers that a document shares with another;
+    ``low`` is the smallest document that has the band."""
     width = 2 * BAND_ROWS
     bands = classes.select(
         "doc_id",
@@ -94,24 +97,23 @@ def families(classes: DataFrame) -> DataFrame:
                f"i -> substring(registers, i * {width} + 1, {width}))) AS (band, piece)"),
     ).select("doc_id", F.xxhash64("band", "piece").alias("key"))
     shared = bands.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    found = components(bands.join(shared, "key").select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
-    members = found.union(found.select("component", "component")).distinct()
-    return members.toDF("doc_id", "family")
+    return bands.join(shared.drop("high"), "key").select("doc_id", "key", "low")
 
 
 def block_links(table: pa.Table) -> pa.Table:
-    """Links inside one pair of blocks that connect what similar sets connect."""
+    """Links inside one task's documents that connect what similar sets connect."""
     splitter, hasher = Splitter(lower=True), RunHash(0xC2B2AE3D27D4EB4F)
-    ids, sets, registers = [], [], []
+    ids, parts, sets, registers = [], [], [], []
     for piece in pieces(iter(table.to_batches())):
         hashes, first = shingle_sets(splitter.split(piece.column("text")), hasher, SHINGLE_WORDS)
         n = np.diff(first)
         registers.append(sketches(hashes, np.repeat(np.arange(len(n)), n), len(n), BUCKETS))
         sets += np.split(hashes, first[1:-1])
         ids += piece.column("doc_id").to_pylist()
+        parts += piece.column("part").to_pylist()
     size = np.array([len(s) for s in sets])
     registers = np.concatenate(registers)
-    group = np.arange(len(ids))
+    group = np.unique(parts, return_inverse=True)[1]
     left, right = [], []
     for i in range(len(ids)):
         others = np.flatnonzero(group != group[i])
@@ -136,23 +138,65 @@ def block_links(table: pa.Table) -> pa.Table:
 
 
 @short_batches
-def confirmed_links(docs: DataFrame, family: DataFrame) -> DataFrame:
-    """(a, b): links that connect every two similar documents of one family."""
-    blocks = family.groupBy("family").agg(F.ceil(F.count("doc_id") / F.lit(BLOCK_DOCS)).alias("blocks"))
-    placed = family.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-    paired = placed.select(
-        "doc_id", "family", "block",
-        F.explode(F.expr("IF(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), b -> b != block))")).alias("other"),
-    ).select("doc_id", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    paired = saved(paired, "blocks")
+def compare(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """(a, b): links that connect every two similar documents that ``placed`` puts into
+    one task. It has doc_id, group, low, high and part; a task gets the rows that agree in
+    the middle three. Documents of one part are known to be connected."""
     kind = docs.schema["doc_id"].dataType
     return (
-        docs.select("doc_id", "text").join(small(paired), "doc_id")
-        .groupBy("family", "low", "high")
+        docs.select("doc_id", "text").join(small(placed), "doc_id")
+        .groupBy("group", "low", "high")
         .applyInArrow(block_links, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
     )
 
 
+def around_hubs(shared: DataFrame) -> DataFrame:
+    """(doc_id, hub, blocks, block): each document's hub is the smallest document of most
+    of its shared bands. A hub's documents are dealt to blocks; hubs of their own have no row."""
+    hubs = shared.groupBy("doc_id").agg(F.mode("low", True).alias("hub")).where("doc_id != hub")
+    sizes = hubs.groupBy("hub").agg(F.ceil(F.count("doc_id") / F.lit(BLOCK_DOCS)).alias("blocks"))
+    return hubs.join(sizes, "hub").select("doc_id", "hub", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
+
+
+def across_parts(shared: DataFrame, placed: DataFrame, parts: DataFrame) -> DataFrame:
+    """What ``compare`` still has to look at: documents that share a band but are of
+    different parts, unless one task has compared all documents of that band before.
+
+    The largest part of a band is only compared with the rest, never with itself."""
+    known = placed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "full").select("doc_id", "hub", "blocks", "component")
+    rows = shared.join(known, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("part"),
+        F.coalesce((F.col("doc_id") == F.col("low")) | ((F.col("hub") == F.col("low")) & (F.col("blocks") == 1)), F.lit(False)).alias("done"))
+    split = rows.groupBy("key").agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.bool_and("done").alias("done"),
+        F.count("doc_id").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+    ).where("first < last AND NOT done")
+    once = split.groupBy("n", "members").agg(F.min("key").alias("key"))  # several bands may have the same documents
+    rows = saved(rows.join(once.select("key"), "key").select("key", "doc_id", "part"), "split-bands")
+    sizes = rows.groupBy("key", "part").agg(F.count("doc_id").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"),
+    ).select("key", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / BLOCK_DOCS).alias("main_blocks"),
+             F.ceil((F.col("n") - F.col("main.n")) / BLOCK_DOCS).alias("rest_blocks"))
+    # Blocks of the rest come first, then those of the largest part.
+    block = F.expr("IF(part = main, rest_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), rest_blocks))")
+    others = F.expr("filter(sequence(0L, rest_blocks - 1 + IF(part = main, 0L, main_blocks)), b -> b != block)")
+    return rows.join(sizes, "key").withColumn("block", block).withColumn("other", F.explode(others)).select(
+        "doc_id", F.col("key").alias("group"), F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"), "part")
+
+
+def links_between(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b): links that connect every two similar documents of ``classes``."""
+    shared = saved(shared_bands(classes), "shared-bands")
+    placed = saved(around_hubs(shared), "hubs")
+    hubs = placed.select("hub", "blocks").distinct().select(
+        F.col("hub").alias("doc_id"), "hub", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"))
+    near_hub = placed.select("doc_id", "hub", "block").union(hubs).select(
+        "doc_id", F.col("hub").alias("group"), F.col("block").alias("low"), F.col("block").alias("high"), F.col("doc_id").alias("part"))
+    links = saved(compare(docs, saved(near_hub, "blocks")), "hub-links")
+    return links.union(compare(docs, saved(across_parts(shared, placed, components(links)), "blocks")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles (size of its
     shingle set), component_id (smallest doc_id of its group, itself included) and
@@ -168,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("registers").alias("registers")),
         "classes",
     )
-    groups = components(confirmed_links(docs, saved(families(classes), "families")))
+    groups = components(links_between(docs, classes))
     # Only classes that stand for several documents, or are linked, change anything below.
     # A third of all rows may be of one class: each class is copied for COPY_SALTS tasks.
     named = (

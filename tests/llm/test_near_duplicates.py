@@ -64,3 +64,19 @@ def test_sketches_estimate_similarity(size):
     assert abs(similarity(x, y, n, n)[0] - 0.6) < 0.08
     apart = sketches(mix(a), np.zeros(size, dtype=np.int64), 1, 1024)
     assert similarity(x, apart, n, n)[0] < 0.01
+
+
+def test_drifting_copies_that_no_longer_resemble_the_first(spark, monkeypatch):
+    """Each text differs a little from the one before, so most are unlike their group's first."""
+    monkeypatch.setattr(nd, "BLOCK_DOCS", 4)
+    import random
+
+    rng = random.Random(8)
+    rows = []
+    for start in (0, 100):
+        w = prose(rng, 120)
+        for i in range(40):
+            w[rng.randrange(120)] = f"changed{i}"
+            rows.append((start + i * 7 % 40, " ".join(w), None, None, None))
+    found = nd.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {tuple(r) for r in found} == expected(rows)
