@@ -39,7 +39,9 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """doc_id, ids (little-endian unsigned 32-bit integers), n_tokens, and a digest of
     what the ids decode to."""
     vocabulary = byte_pairs.Vocabulary(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
-    return byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary).select(
+    # Written in between, so that a task needs one Python process at a time.
+    ids = saved(byte_pairs.encode(docs, vocabulary), "ids")
+    return byte_pairs.decode(ids, vocabulary).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("decoded", 256).alias("text_sha256"))
 
