@@ -17,12 +17,12 @@ ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def short_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Marks a function whose first argument is a DataFrame of long texts that goes
-    through Arrow. It lowers the session's batch size from 64 MB to 8 MB: several batches
+    through Arrow. It lowers the session's batch size from 64 MB to 2 MB: several batches
     are in memory for each task, in the JVM and in Python."""
 
     @wraps(operator)
     def limited(df: DataFrame, *args, **options) -> DataFrame:
-        df.sparkSession.conf.set(ARROW_BATCH, "8m")
+        df.sparkSession.conf.set(ARROW_BATCH, "2m")
         return operator(df, *args, **options)
 
     return limited
