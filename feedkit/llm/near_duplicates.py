@@ -5,9 +5,10 @@
 2. Runs of BAND_ROWS registers, called bands, are hashed. Documents that share a band
    are candidates.
 3. Each candidate is compared with its hub, the smallest document of most of its bands,
-   and with the others of its block around that hub. This joins a group of n near copies
-   in about n / BLOCK_DOCS tasks.
+   and with the others of its block around that hub. Where n near copies all resemble
+   their hub, this joins them in about n / BLOCK_DOCS tasks.
 4. Only bands whose documents are still apart are compared in full, block by block.
+   The work for such a band grows with the square of what is still apart.
    Every comparison looks at sketch similarity first, corrected for chance, then at the
    full sets. A task returns only links that join what it had not joined yet.
 5. Connected components of the links are the groups.
