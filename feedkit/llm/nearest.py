@@ -7,9 +7,12 @@
   with a penalty on full lists.
 * Every vector goes to its nearest list, and vectors near a boundary also to the next
   ones. Lists are found by a best-first walk over a graph of neighbouring centroids.
-* A query visits the lists whose centroids are at most PROBE_RATIO times as far as the
-  nearest. Lists and their queries are cut into blocks, so one task compares two blocks
-  with one matrix product, in double precision on the vectors as given.
+* A query visits the lists whose centroids are at most ``reach`` times as far as the
+  nearest. How far that must be depends on the number of lists and on how clustered the
+  vectors are, so it is measured: about TRIAL_QUERIES queries are compared with all
+  vectors, and the reach is the least that finds RECALL of their true neighbours.
+* Lists and their queries are cut into blocks, so one task compares two blocks with one
+  matrix product, in double precision on the vectors as given.
 
 The driver holds the sample and MAX_LISTS centroids at most, which go to every task.
 """
@@ -34,13 +37,12 @@ MAX_LISTS = 2_000
 NEIGHBOURS = 16
 COPIES = 2
 COPY_RATIO = 1.01
-PROBE_RATIO = 1.1
-# Most lists that a query visits, as a share of all, and in any case. Vectors without
-# clusters need this many for a recall of 0.95; clustered ones stop at PROBE_RATIO.
-MOST_PROBES = 2 / 3
-LEAST_WIDTH = 64
+TRIAL_QUERIES = 300
+RECALL = 0.95
 BLOCK = 512
 HELD_ROWS = 1_000_000
+PAIR = np.dtype([("query", "<i8"), ("node", "<i8"), ("low", "<i8"), ("score", "<f8")])
+PAIR_SCHEMA = "query BIGINT, node BIGINT, low BIGINT, score DOUBLE"
 
 
 @dataclass
@@ -48,11 +50,19 @@ class Lists:
     centroids: np.ndarray
     near: np.ndarray  # each centroid's neighbours
     longest: float  # squared length of the longest vector
+    reach: float = 1.0
 
     def lifted(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest - (vectors**2).sum(axis=1), 0))
         return np.column_stack((vectors, rest)).astype(np.float32)
 
+    def remoteness(self, queries: np.ndarray) -> np.ndarray:
+        """How many times as far as its nearest centroid each centroid is from each query."""
+        points, centre = self.lifted(queries, query=True).astype(np.float64), self.centroids.astype(np.float64)
+        square = (points**2).sum(axis=1)[:, None] - 2 * points @ centre.T + (centre**2).sum(axis=1)
+        far = np.sqrt(np.maximum(square, 1e-12 * self.longest))  # a query may be a centroid itself
+        return far / far.min(axis=1)[:, None]
+
     def walk(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each point's ``width`` nearest centroids, nearest first, and their distances."""
         n, total = len(points), len(self.centroids)
@@ -102,6 +112,15 @@ def fit(sample: np.ndarray, longest: float, rows: int) -> Lists:
     return lists
 
 
+def some_vectors(nodes: DataFrame, count: int, most: int) -> np.ndarray:
+    """About ``most`` of the ``count`` vectors of ``nodes``, chosen by a hash."""
+    share = min(1_000_000, int(1_000_000 * most / count) + 1)
+    some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share).select("vector").limit(most).toPandas()
+    if some.empty:
+        some = nodes.select("vector").limit(most).toPandas()
+    return np.stack(some["vector"]).astype(np.float64)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector has the table's usual length, only finite components, and one
     that is not zero."""
@@ -111,33 +130,39 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
+def vectors_of(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1).astype(np.float64)
+
+
 @short_batches
 def to_lists(nodes: DataFrame, index: Lists, query: bool) -> DataFrame:
     """(list, node, low, data): each vector, as bytes, in every list that it belongs to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = max(LEAST_WIDTH, int(MOST_PROBES * len(index.centroids))) if query else 8 * COPIES
+        # A query may go to all lists, so fewer are taken at once when there are many.
+        step = max(1, min(1024, 200_000 // len(index.centroids))) if query else 1024
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
-                vectors = batch.column("vector").flatten().to_numpy().reshape(batch.num_rows, -1)
-                found, far = index.walk(index.lifted(vectors.astype(np.float64), query), width)
-                keep = far <= far[:, :1] * (PROBE_RATIO if query else COPY_RATIO)
-                if not query:
+            for at in range(0, whole.num_rows, step):
+                batch = whole.slice(at, step)
+                vectors = vectors_of(batch)
+                if query:
+                    row, own = np.nonzero(index.remoteness(vectors) <= index.reach)
+                else:
+                    found, far = index.walk(index.lifted(vectors, query), 8 * COPIES)
+                    keep = far <= far[:, :1] * COPY_RATIO
                     keep[:, COPIES:] = False
-                row, column = np.nonzero(keep)
+                    row, own = np.nonzero(keep)[0], found[keep]
                 data = pa.array([v.astype("<f8").tobytes() for v in vectors], pa.binary())
                 row = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[keep]), batch.column("node").take(row), batch.column("low").take(row), data.take(row)],
+                    [pa.array(own), batch.column("node").take(row), batch.column("low").take(row), data.take(row)],
                     names=["list", "node", "low", "data"])
 
     return nodes.select("node", "low", "vector").mapInArrow(run, "list BIGINT, node BIGINT, low BIGINT, data BINARY")
 
 
 def in_blocks(rows: DataFrame, name: str) -> DataFrame:
-    """One row per block of about BLOCK entries of a list."""
-    rows = saved(rows, name)
+    """One row per block of about BLOCK entries of a list. ``rows`` are read twice."""
     blocks = rows.groupBy("list").agg(F.ceil(F.count("node") / BLOCK).alias("blocks"))  # MAX_LISTS rows at most
     placed = rows.join(F.broadcast(blocks), "list").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     return placed.groupBy("list", "block").agg(F.collect_list(F.struct("node", "low", "data")).alias(name)).drop("block")
@@ -169,6 +194,53 @@ def merged(found: list[np.ndarray], best: int) -> np.ndarray:
     return rows[place < best]
 
 
+def pairs_of(query: np.ndarray, node: np.ndarray, low: np.ndarray, score: np.ndarray) -> np.ndarray:
+    found = np.empty(len(query), dtype=PAIR)
+    found["query"], found["node"], found["low"], found["score"] = query, node, low, score
+    return found
+
+
+def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows[c])) for c in rows.dtype.names], names=rows.dtype.names)
+
+
+@short_batches
+def compare_with_all(nodes: DataFrame, trial: np.ndarray, least: np.ndarray, best: int) -> DataFrame:
+    """(query, node, low, score): each task's best nodes for each row of ``trial``, which
+    ``query`` numbers, but for equal vectors and scores below the row's ``least``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty(0, dtype=PAIR)
+        for batch in batches:
+            if batch.num_rows:
+                vectors = vectors_of(batch)
+                row, column, score = best_pairs(trial, vectors, best + 1)
+                keep = (score >= least[row]) & (trial[row] != vectors[column]).any(axis=1)
+                row, column, score = row[keep], column[keep], score[keep]
+                node, low = batch.column("node").to_numpy(), batch.column("low").to_numpy()
+                held = merged([held, pairs_of(row, node[column], low[column], score)], best)
+        yield batch_of(held)
+
+    return nodes.select("node", "low", "vector").mapInArrow(run, PAIR_SCHEMA)
+
+
+def measured_reach(index: Lists, nodes: DataFrame, entries: DataFrame, sample: np.ndarray, trial: np.ndarray, k: int) -> float:
+    """The least reach with which the rows of ``trial`` find RECALL of their ``k`` nearest
+    nodes, themselves left out. ``sample`` holds some of the nodes' vectors: what scores
+    below a row's best ones there is none of its nearest."""
+    least = np.full(len(trial), -np.inf)
+    if len(sample) > k:
+        error = 1e-9 * np.linalg.norm(trial, axis=1) * np.sqrt(index.longest)
+        least = np.partition(trial @ sample.T, -k - 1, axis=1)[:, -k - 1] - error
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "low")
+    true = compare_with_all(nodes, trial, least, k).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    placed = entries.select("node", "list").join(F.broadcast(true.select("query", "node")), "node").toPandas()
+    if placed.empty:
+        return 1.0
+    placed["reach"] = index.remoteness(trial)[placed["query"], placed["list"]]
+    return float(np.quantile(placed.groupby(["query", "node"])["reach"].min(), RECALL, method="higher"))
+
+
 @short_batches
 def compare(pairs: DataFrame, best: int) -> DataFrame:
     """(query, node, low, score): each query's best nodes within all pairs of blocks that
@@ -179,9 +251,6 @@ def compare(pairs: DataFrame, best: int) -> DataFrame:
         data = np.frombuffer(b"".join(flat.field("data").to_pylist()), "<f8").reshape(len(flat), -1)
         return flat.field("node").to_numpy(), flat.field("low").to_numpy(), data
 
-    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows[c])) for c in rows.dtype.names], names=rows.dtype.names)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -189,10 +258,8 @@ def compare(pairs: DataFrame, best: int) -> DataFrame:
                 query, _, x = unpack(batch.column("queries").slice(k, 1))
                 node, low, y = unpack(batch.column("entries").slice(k, 1))
                 row, column, score = best_pairs(x, y, best)
-                found = np.empty(len(row), dtype=[("query", "<i8"), ("node", "<i8"), ("low", "<i8"), ("score", "<f8")])
-                found["query"], found["node"], found["low"], found["score"] = query[row], node[column], low[column], score
-                held.append(found)
-                size += len(found)
+                held.append(pairs_of(query[row], node[column], low[column], score))
+                size += len(row)
                 if size > HELD_ROWS:
                     held = [merged(held, best)]
                     size = len(held[0])
@@ -202,7 +269,7 @@ def compare(pairs: DataFrame, best: int) -> DataFrame:
         if held:
             yield batch_of(merged(held, best))
 
-    return pairs.select("queries", "entries").mapInArrow(run, "query BIGINT, node BIGINT, low BIGINT, score DOUBLE")
+    return pairs.select("queries", "entries").mapInArrow(run, PAIR_SCHEMA)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -224,16 +291,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, longest = nodes.agg(F.count("node"), F.max(square)).first()
-    if not count:
+    asked_count = query_nodes.count()
+    if not count or not asked_count:
         return vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
-    share = min(1_000_000, int(1_000_000 * SAMPLE_ROWS / count) + 1)
-    sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share).select("vector").limit(SAMPLE_ROWS).toPandas()
-    if sample.empty:
-        sample = nodes.select("vector").limit(SAMPLE_ROWS).toPandas()
-    lists = fit(np.stack(sample["vector"]).astype(np.float64), longest, count)
-
-    entries = in_blocks(to_lists(nodes, lists, query=False), "entries")
-    pairs = in_blocks(to_lists(query_nodes, lists, query=True), "queries").join(entries, "list")
+    sample = some_vectors(nodes, count, SAMPLE_ROWS)
+    lists = fit(sample, longest, count)
+
+    entries = saved(to_lists(nodes, lists, query=False), "entries")
+    lists.reach = measured_reach(lists, nodes, entries, sample, some_vectors(query_nodes, asked_count, TRIAL_QUERIES), k)
+    visits = saved(to_lists(query_nodes, lists, query=True), "queries")
+    pairs = in_blocks(visits, "queries").join(in_blocks(entries, "entries"), "list")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "low")
     found = compare(pairs, k + 1).distinct().withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     ids = found.join(nodes.select("node", "ids"), "node").groupBy("query").agg(

@@ -40,6 +40,16 @@ def test_recall_against_brute_force(spark, monkeypatch):
     assert all(abs(s - scores[q] @ scores[i]) < 1e-9 for q in found for i, s in found[q])
 
 
+def test_recall_holds_with_many_lists_and_no_clusters(spark, monkeypatch):
+    monkeypatch.setattr(nn, "LIST_SIZE", 8)
+    data = np.random.default_rng(4).normal(size=(4000, 16))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    rows = [(i, v) for i, v in enumerate(data.astype(np.float32).tolist())]
+    found, want = search(spark, rows), brute(rows, 20)
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in want[q]}) for q in want)
+    assert hits >= 0.9 * 20 * len(want)
+
+
 def test_few_and_odd_vectors(spark):
     one = [1.0] + [0.0] * 15
     rows = [(0, one), (1, one), (1, one), (2, [0.5] * 16), (3, None), (4, [0.0] * 16), (5, [float("nan")] * 16), (6, [None] + one[1:]),
