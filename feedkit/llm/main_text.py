@@ -32,8 +32,10 @@ TOKEN_SLOTS = 32
 PAGES_AT_ONCE = 200
 
 # Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template svg iframe object canvas select textarea button head form".split())
-RAW = r"script|style|noscript|template|svg|iframe|object|canvas|select|textarea"
+SILENT = frozenset("script style noscript iframe textarea button head form".split())
+RAW = r"script|style|noscript|iframe|textarea"
+# These are left out too, but only up to their own end tag: without one, what follows is text of the page.
+EMBEDDED = frozenset("template svg object canvas select".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that don't begin a new block of text.
 INLINE = frozenset(
@@ -80,9 +82,16 @@ def parse(html: str) -> list[Element]:
         if found[2]:
             for k in range(len(stack) - 1, 0, -1):
                 if page[stack[k]].tag == tag:
+                    if tag in EMBEDDED:
+                        above = page[page[stack[k]].parent]
+                        above.items.pop()
+                        above.children -= 1
+                        del page[stack[k] :]
                     del stack[k:]
                     break
             continue
+        if tag in EMBEDDED and found[4].rstrip().endswith("/"):
+            continue
         if tag in ENDS:
             for k in range(len(stack) - 1, 0, -1):
                 if page[stack[k]].tag == ENDS[tag]:

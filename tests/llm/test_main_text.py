@@ -39,3 +39,12 @@ def test_nothing_is_kept_below_what_is_left_out():
     parsed = main_text.parse("<div>some text<p>a paragraph</p></div><div>b</div>")
     kept = main_text.decode(parsed, np.array([0.9, 0.01, 0.6, 0.9]))
     assert kept.tolist() == [True, False, False, True]
+
+
+def test_icons_do_not_swallow_what_follows():
+    import numpy as np
+
+    for html in ("<p>a <svg class='i'/>b</p><p>c</p>", "<p>a <svg><path d='m'></p><p>b</p><object data=x>c", "<p>a <canvas>b</p><p>c <canvas>no</canvas></p>",
+                 "<p>a <svg><svg><text>no</text></svg><text>no</text></svg>b</p><template><p>no</p></template>c"):
+        parsed = main_text.parse(html)
+        assert main_text.text_of(parsed, main_text.decode(parsed, np.ones(len(parsed)))).split() == ["a", "b", "c"], html
