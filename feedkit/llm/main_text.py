@@ -8,7 +8,9 @@ element that is left out, everything is left out.
 
 There is no hand-labelled data. The trees are trained on pages that mark their article
 themselves (``<article>``, ``<main>``, ``role=main`` or ``itemprop=articleBody``), on a
-sample of about TRAINING_PAGES of them. Pages without such marks are scored alike.
+sample of about TRAINING_PAGES of them. Comments, adverts, menus and notices inside the
+mark count as left out. Half of the sample is learnt from with the mark hidden, so that
+the trees can tell the article of a page without one.
 """
 
 from __future__ import annotations
@@ -52,6 +54,11 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ARTICLE = frozenset(("article", "main", "articlebody"))
+# Tags and words of class, id and role that name what is no part of the article around it.
+ASIDE = frozenset(
+    "ad ads advert adverts advertisement aside banner comment comments complementary cookie cookies disqus menu nav "
+    "navigation newsletter notice promo related share sharing sidebar sponsored subscribe".split()
+)
 
 
 class Element:
@@ -136,17 +143,26 @@ def features(page: list[Element]) -> np.ndarray:
 
 
 def marked_labels(page: list[Element]) -> np.ndarray | None:
-    """Whether most of each element's text is in the marked article; None without one."""
-    inside = np.zeros(len(page), dtype=bool)
-    for k, e in enumerate(page):
-        inside[k] = (k > 0 and inside[e.parent]) or e.tag in ARTICLE or bool(ARTICLE.intersection(e.names))
+    """Which elements to keep: those in the marked article but for asides, and those around
+    it of whose text they are the most. None without a marked article."""
+    inside, aside, text = np.zeros(len(page), dtype=bool), np.zeros(len(page), dtype=bool), np.zeros(len(page))
+    for k, e in enumerate(page[1:], 1):
+        names = {e.tag, *e.names}
+        aside[k] = aside[e.parent] or (inside[e.parent] and not ASIDE.isdisjoint(names))
+        inside[k] = not aside[k] and (inside[e.parent] or not ARTICLE.isdisjoint(names))
     if not inside.any():
         return None
-    text = np.zeros(len(page))
     for k in range(len(page) - 1, 0, -1):
-        text[k] = page[k].text if inside[k] else text[k]
+        text[k] += inside[k] * sum(len(t.strip()) for t in page[k].items if isinstance(t, str))
         text[page[k].parent] += text[k]
-    return np.where([e.text > 0 for e in page], text * 2 > [e.text for e in page], inside)
+    return inside | (~aside & (text * 2 > [e.text for e in page]))
+
+
+def hide_marks(page: list[Element]) -> None:
+    """Make the marked article an element like others."""
+    for e in page:
+        e.tag = "div" if e.tag in ARTICLE else e.tag
+        e.names = tuple(n for n in e.names if n not in ARTICLE)
 
 
 def decode(page: list[Element], chance: np.ndarray) -> np.ndarray:
@@ -201,6 +217,8 @@ def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> BoostedTrees | None:
                 page = parse(html)
                 labels = marked_labels(page)
                 if labels is not None:
+                    if zlib.crc32(html.encode()) % 2:
+                        hide_marks(page)
                     yield pa.RecordBatch.from_pydict({"features": [features(page).tobytes()], "labels": [labels.astype(np.uint8).tobytes()]})
 
     rows = chosen.mapInArrow(run, "features BINARY, labels BINARY").collect()

@@ -33,6 +33,22 @@ def test_articles_are_found_whole(spark):
     assert plain.first().text == "ab c"
 
 
+def test_asides_in_the_article_and_pages_without_a_mark(spark):
+    rng = random.Random(5)
+    rows, want = [], {}
+    for k in range(200):
+        (_, url, html), want[k] = page(rng, k)
+        if k % 2:
+            html = html.replace("</article>", f"<aside>{' '.join(prose(rng, 20))}</aside><div class='comments'><p>"
+                                              f"{' '.join(prose(rng, rng.choice([10, 200])))}</p></div></article>")
+        if k % 4 > 1:
+            html = html.replace("<article>", "<div>").replace("</article>", "</div>")
+        rows.append((k, url, html))
+    found = main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    right = [r.page_id for r in found if r.text == want[r.page_id]]
+    assert all(sum(k % 4 == kind for k in right) >= 48 for kind in range(4))
+
+
 def test_nothing_is_kept_below_what_is_left_out():
     import numpy as np
 
