@@ -15,11 +15,11 @@ def test_equals_containment_of_every_pair(spark):
         rows.append((i, ("\n" if i % 2 else " ").join(text).upper(), None, None, None))
     docs = spark.createDataFrame(rows, SCHEMA)
     found = contamination.contained_items(docs, spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
-    sets = {i: shingles(t) for i, t, *_ in rows}
+    sets = {n: {i: shingles(t, n) for i, t, *_ in rows} for n in (2, 5)}
     expected = set()
     for k, text in items:
         item = shingles(text)
-        expected |= {(i, k, len(item & s) / len(item)) for i, s in sets.items() if 100 * len(item & s) >= 75 * len(item)}
+        expected |= {(i, k, len(item & s) / len(item)) for i, s in sets[min(len(text.split()), 5)].items() if 100 * len(item & s) >= 75 * len(item)}
     assert {tuple(r) for r in found} == expected and len(expected) > 60
 
 
@@ -31,9 +31,9 @@ def test_odd_rows(spark):
             (3, "", None, None, 0), (4, " x  Y", None, None, 4), (5, "x y z", None, None, 5)]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS item_id", "2 AS hash", "3 AS w")
     found = contamination.contained_items(docs, items).collect()
-    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (4, 4, 1.0)]
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (4, 4, 1.0), (5, 4, 1.0)]
     kept = contamination.without_test_items(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3, 5]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 3]
     assert contamination.contained_items(docs.where("false"), items).collect() == []
     assert contamination.contained_items(docs, items.where("false")).collect() == []
