@@ -113,7 +113,7 @@ def test_typed_validated_squares_reject_only_nulls(spark, out_dir):
     )
     assert run.counts == {"written": 2, "rejected": 1, "dropped": 1}
     rej = [json.loads(r.value) for r in spark.read.text(os.path.join(out_dir, "r")).collect()]
-    assert rej == [{"id": 2, "value": None, "recorded_at": "2024-01-01T00:00:00.000", "reject_reason": "null_value"}]
+    assert rej == [{"id": 2, "value": None, "recorded_at": "2024-01-01T00:00:00.000000", "reject_reason": "null_value"}]
 
 
 def test_signed_squares_agree_with_non_negative_job(spark, tables_dir):
