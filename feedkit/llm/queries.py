@@ -1,7 +1,7 @@
 """The operators bound to a folder of tables, with their production parameters.
 
 Each function takes (spark, tables_dir) and covers the whole table: every row and every
-whole text. The folder holds documents, pages, embeddings and benchmark as Parquet.
+whole text. The folder holds documents, labels, pages, embeddings and benchmark as Parquet.
 Tokenizer files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedkit.llm import byte_pairs, contamination, host_trust, language, main_text, near_duplicates, piece_counts, repeated_passages, token_files
+from feedkit.llm import byte_pairs, contamination, host_trust, language, main_text, near_duplicates, piece_counts, repeated_passages, token_files, toxicity
 from feedkit.llm import nearest as nearest_vectors
 from feedkit.session import fresh_folder
 
@@ -90,3 +90,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What stays of each document without passages that an earlier one has."""
     return repeated_passages.remove_repeated_passages(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from the labels of those that are not held out."""
+    scored = toxicity.score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
