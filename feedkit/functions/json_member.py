@@ -168,3 +168,32 @@ def tag_integer_member(df: DataFrame, text: str, field: str, outcome: str, value
             value: F.when(send, F.col("_py.value")).otherwise(jvm_value),
         }
     ).drop("_member", "_parsed", "_is_object", "_member_type", "_send", "_py")
+
+
+def text_members(df: DataFrame, text: str, fields: tuple[str, ...]) -> DataFrame:
+    """Add a column for each of ``fields``: that member of the JSON object in ``text`` if it is
+    text and occurs once, else NULL. ``text`` must hold one object and nothing after it, as
+    texts with a ``valid`` outcome do."""
+    for field in fields:
+        _check_name(field)
+    ddl = ", ".join(f"{field} string" for field in fields)
+
+    @F.pandas_udf(ddl)
+    def read(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for t in texts:
+            doc = [] if t is None else json.loads(t, object_pairs_hook=_Object, parse_int=_Integer, parse_float=_Fraction)
+            found = {field: [v for k, v in doc if k == field] for field in fields}
+            rows.append([v[0] if len(v) == 1 and type(v[0]) is str else None for v in found.values()])
+        return pd.DataFrame(rows, columns=list(fields), dtype=object)
+
+    doc = F.try_parse_json(text)
+    # Only objects with some repeated member name fail to parse here.
+    parsed = df.withColumn("_doc", doc).withColumn("_py", read.asNondeterministic()(F.when(F.col("_doc").isNull(), F.col(text))))
+
+    def member(field: str) -> Column:
+        value = F.try_variant_get("_doc", f"$.{field}", "variant")
+        in_jvm = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("_doc", f"$.{field}", "string"))
+        return F.when(F.col("_doc").isNull(), F.col(f"_py.{field}")).otherwise(in_jvm)
+
+    return parsed.withColumns({field: member(field) for field in fields}).drop("_doc", "_py")

@@ -2,7 +2,7 @@
 
 ``tables_dir`` is a folder holding one Parquet file per input table
 (``product_feed``, ``inventory``, ``readings``, ``raw_records``,
-``feed_lines``). Jobs that write (text folders, append targets, streaming
+``feed_lines``, ``events``, ``lineitem``). Jobs that write (text folders, append targets, streaming
 sinks) write to a new folder under the session's shared checkpoint folder and
 return what they wrote, read back, so the result shows what a downstream reader
 sees.
@@ -24,8 +24,9 @@ from feedkit.operators import filters
 from feedkit.operators.records import outcome_counts, rejected_records as reject_rows, tag_integer_records
 from feedkit.operators.records import valid_records as valid_rows
 from feedkit.operators.partitioning import session_slots, spread
+from feedkit.operators.samples import group_samples
 from feedkit.operators.transform import chain, flat_map
-from feedkit.plans import catalogue, feed_cleaning, squares
+from feedkit.plans import catalogue, feed_cleaning, offers, price_summaries, squares, visits
 from feedkit.plans import feed_calendar as calendar
 from feedkit.plans import stock_report as report
 from feedkit.session import fresh_folder
@@ -114,6 +115,21 @@ def stock_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restock_day_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock row with the catalogue offer that held on its restock day."""
+    return offers.restock_day_offers(read_table(spark, tables_dir, "inventory"), read_table(spark, tables_dir, "product_feed"))
+
+
+def stock_value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by the value of their stock, with the running share of the total."""
+    return offers.stock_value_shares(read_table(spark, tables_dir, "inventory"), read_table(spark, tables_dir, "product_feed"))
+
+
+def category_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """100 catalogue rows of each category, for checks by hand."""
+    return group_samples(read_table(spark, tables_dir, "product_feed"), ["category"], 100)
+
+
 def stock_report_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the report as JSON lines (the folder is replaced) and read it back."""
     out = fresh_folder(spark, "stock_report_json")
@@ -428,3 +444,35 @@ def stream_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     ):
         q.awaitTermination()
     return spark.read.schema(schemas.CLEAN_FEED).parquet(target)
+
+
+# --- users and sales ----------------------------------------------------------------
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits: events without a pause of more than 30 minutes."""
+    return visits.user_sessions(read_table(spark, tables_dir, "events"))
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each user got from viewing through clicking to buying within a day."""
+    return visits.purchase_funnel(read_table(spark, tables_dir, "events"))
+
+
+def sales_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store daily price summaries, then read monthly quantiles from them."""
+    target = fresh_folder(spark, "daily_prices")
+    price_summaries.add_daily_prices(read_table(spark, tables_dir, "lineitem"), target)
+    return price_summaries.price_quantiles(spark, target, F.trunc("day", "month"), "month")
+
+
+def stream_daily_record_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw records into daily totals per source until all have been read."""
+    out = fresh_folder(spark, "daily_record_totals")
+    streams.start_daily_record_totals(
+        read_table_stream(spark, tables_dir, "raw_records", max_files_per_trigger=1),
+        out,
+        fresh_folder(spark, "daily_record_totals_checkpoint"),
+        state_partitions=_state_tasks(spark),
+    ).awaitTermination()
+    return streams.read_daily_record_totals(spark, out)

@@ -1,4 +1,4 @@
-"""Declared column types of the five input tables.
+"""Declared column types of the input tables.
 
 Jobs read their inputs through these declarations so that a file written with a
 narrower type (INT instead of BIGINT, a timestamp with zone) is cast once at the
@@ -17,6 +17,8 @@ INVENTORY = "product_id BIGINT, stock_quantity BIGINT, restock_date DATE, wareho
 READINGS = "id BIGINT, value BIGINT, recorded_at TIMESTAMP_NTZ"
 RAW_RECORDS = "id BIGINT, payload STRING, received_at TIMESTAMP_NTZ"
 FEED_LINES = "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP_NTZ"
+EVENTS = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
+SALES = "l_quantity DOUBLE, l_extendedprice DOUBLE, l_shipdate DATE"
 
 TABLES = {
     "product_feed": PRODUCT_FEED,
@@ -24,6 +26,8 @@ TABLES = {
     "readings": READINGS,
     "raw_records": RAW_RECORDS,
     "feed_lines": FEED_LINES,
+    "events": EVENTS,
+    "lineitem": SALES,
 }
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "price", "availability", "brand", "last_updated")

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedkit.functions.json_member import text_members
 from feedkit.operators import feed as feed_ops
 from feedkit.operators import filters
 from feedkit.operators.dedup import distinct_rows
@@ -210,3 +211,36 @@ def start_stock_report(
     )
     with _state_partitions(inventory.sparkSession, state_partitions):
         return writer.start()
+
+
+def start_daily_record_totals(
+    records: DataFrame, output_path: str, checkpoint: str, *, trigger: Trigger | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep the number and sum of valid records per event day and source current.
+
+    Each micro-batch delivers the new totals of every day and source that it changed, however
+    old, to its own ``batch_id=N`` folder; a replayed batch overwrites its folder.
+    ``read_daily_record_totals`` gives the totals as they stand. A record that comes again (same
+    id and payload) changes nothing: the state keeps an id and a digest of every record.
+    """
+    tagged = tag_integer_records(records).where(F.col("outcome") == "valid").select("id", "payload", "value")
+    found = text_members(tagged, "payload", ("ts", "source"))
+    is_time = F.col("ts").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+    day = F.to_date(F.try_to_timestamp(F.when(is_time, F.translate(F.col("ts"), "TZ", " "))))
+    rows = found.select("id", F.sha2("payload", 256).alias("digest"), day.alias("event_day"), "source", "value")
+    totals = rows.dropDuplicates(["id", "digest"]).groupBy("event_day", "source").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("value").cast("decimal(19,0)")).cast("decimal(38,0)").alias("total"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**dict(trigger or AVAILABLE_NOW))
+    with _state_partitions(records.sparkSession, state_partitions):
+        return writer.foreachBatch(deliver).start()
+
+
+def read_daily_record_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The latest delivered totals: event_day, source, records, total."""
+    delivered = spark.read.schema("event_day DATE, source STRING, records BIGINT, total DECIMAL(38,0), batch_id BIGINT").parquet(output_path)
+    latest = F.max_by(F.struct("records", "total"), "batch_id").alias("latest")
+    return delivered.groupBy("event_day", "source").agg(latest).select("event_day", "source", "latest.*")

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("product_feed", "inventory", "readings", "raw_records", "feed_lines")
+TABLES = ("product_feed", "inventory", "readings", "raw_records", "feed_lines", "events", "lineitem")
 
 
 def normalise(value):
