@@ -1,10 +1,10 @@
 """URL filter: written rules first, then trust and distrust spread over a host graph.
 
-Hosts are linked by the addresses in their pages' html, and each host with the domain
-above it, as a domain answers for its subdomains. Hosts whose pages a rule allows pass
-on trust along the links: who is linked to by trusted hosts is trusted. Hosts whose
+Hosts are linked by the addresses in their pages' html. Hosts whose pages a rule allows
+pass on trust along the links: who is linked to by trusted hosts is trusted. Hosts whose
 pages a rule blocks pass on distrust against them: who links to blocked hosts is
-suspect. Both are personalised PageRank with STEPS rounds of a join and a sum.
+suspect. Both are personalised PageRank. Each round, a join and a sum, follows the links one
+step further, until no new host is reached and less than SETTLED of all rank moves.
 
 Everything here is made of built-in functions that Spark runs in the JVM.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from feedkit.llm.tables import saved
 from feedkit.operators.joins import skew_join
 
-STEPS = 8
 DAMPING = 0.85
+SETTLED = 0.001
 # A host is blocked if its distrust is more than this many times its trust.
 TOLERANCE = 1.0
 HOT_ROWS = 1_000_000
@@ -63,17 +63,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Distinct (source, target) pairs of different hosts."""
     host, _ = url_parts(F.col("url"))
     linked = pages.select(host.alias("source"), F.explode(F.regexp_extract_all("html", F.lit(LINKS), 1)).alias("target"))
-    linked = linked.select("source", F.translate("target", UPPER, LOWER).alias("target")).where("source != ''").distinct()
-    hosts = linked.select("target").union(pages.select(host)).toDF("host").distinct()
-    # www.shop.example.org -> shop.example.org -> example.org
-    levels = F.expr("filter(transform(sequence(1, size(split(host, '[.]'))), "
-                    "i -> substring_index(host, '.', i - 1 - size(split(host, '[.]')))), d -> d LIKE '%.%')")
-    chain = hosts.select(levels.alias("levels"))
-    pairs = chain.where("size(levels) > 1").select(
-        F.explode(F.arrays_zip(F.expr("slice(levels, 1, size(levels) - 1)").alias("low"),
-                               F.expr("slice(levels, 2, size(levels) - 1)").alias("high"))).alias("pair")
-    ).select("pair.low", "pair.high").distinct()
-    return linked.union(pairs).union(pairs.select("high", "low")).where("source != target").distinct()
+    linked = linked.select("source", F.translate("target", UPPER, LOWER).alias("target"))
+    return linked.where("source != '' AND source != target").distinct()
 
 
 def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -86,16 +77,17 @@ def spread_trust(links: DataFrame, seeds: DataFrame) -> DataFrame:
     out = ways.groupBy("kind", "source").agg((1 / F.count("target")).alias("share"))
     ways = saved(ways.join(out, ["kind", "source"]), "host-links")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))  # two rows
-    start = saved(seeds.join(F.broadcast(total), "kind").select(
-        "kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
-    rank = start
-    for step in range(1, STEPS + 1):
-        passed = ways.join(rank.withColumnRenamed("host", "source"), ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        rank = passed.union(start.withColumn("rank", F.col("rank") * (1 - DAMPING))).groupBy("kind", "host").agg(
-            F.sum("rank").alias("rank"))
-        if step % 4 == 0:
-            rank = saved(rank, "ranks")
+    moved = saved(seeds.join(F.broadcast(total), "kind").select(
+        "kind", "host", (F.col("weight") / F.col("total") * (1 - DAMPING)).alias("rank")), "seeds")
+    rank, reached = moved, moved.count()
+    while True:
+        moved = saved(
+            ways.join(moved.withColumnRenamed("host", "source"), ["kind", "source"])
+            .groupBy("kind", F.col("target").alias("host")).agg((F.sum(F.col("rank") * F.col("share")) * DAMPING).alias("rank")), "moved")
+        rank = saved(rank.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+        before, reached = reached, rank.count()
+        if reached == before and (moved.agg(F.sum("rank")).first()[0] or 0) < SETTLED:
+            break
     return rank.groupBy("host").agg(*[
         F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")])
 

@@ -2,7 +2,7 @@ from collections import defaultdict
 
 import pytest
 
-from feedkit.llm.host_trust import DAMPING, STEPS, Rule, host_links, judge_urls
+from feedkit.llm.host_trust import DAMPING, SETTLED, Rule, host_links, judge_urls
 
 RULES = [Rule("allow", "org"), Rule("block", "bad.org", "/x/"), Rule("block", "com", "/de/"), Rule("allow", "good.com", "/de/")]
 SCHEMA = "page_id BIGINT, url STRING, html STRING"
@@ -39,7 +39,7 @@ def test_rules_parts_and_spread_verdicts(spark):
 def test_ranks_equal_a_plain_loop(spark):
     pages = spark.createDataFrame(PAGES, SCHEMA)
     links = {tuple(r) for r in host_links(pages).collect()}
-    assert ("a.org", "far.net") in links and ("www.bad.org", "bad.org") in links and ("bad.org", "www.bad.org") in links
+    assert links == {("a.org", "friend.net"), ("a.org", "far.net"), ("fan.net", "www.bad.org")}
     seeds = {"trust": {"a.org": 0.5, "www.good.com": 0.5}, "distrust": {"www.bad.org": 0.5, "some.com": 0.5}}
     want = {}
     for kind, start in seeds.items():
@@ -48,12 +48,25 @@ def test_ranks_equal_a_plain_loop(spark):
         for a, _ in ways:
             out[a] += 1
         rank = dict(start)
-        for _ in range(STEPS):
+        for _ in range(100):
             new = defaultdict(float, {h: (1 - DAMPING) * w for h, w in start.items()})
             for a, b in ways:
                 new[b] += DAMPING * rank.get(a, 0) / out[a]
             rank = new
         want[kind] = rank
     for r in judge_urls(pages, RULES).collect():
-        assert r.trust == pytest.approx(want["trust"].get(r.host, 0))
-        assert r.distrust == pytest.approx(want["distrust"].get(r.host, 0))
+        assert r.trust == pytest.approx(want["trust"].get(r.host, 0), abs=SETTLED / (1 - DAMPING))
+        assert r.distrust == pytest.approx(want["distrust"].get(r.host, 0), abs=SETTLED / (1 - DAMPING))
+
+
+def test_hosts_without_links_between_them_stay_apart(spark):
+    pages = [(1, "http://bad.co.uk/x/1", ""), (2, "http://honest.co.uk/a", ""), (3, "http://sub.bad.co.uk/a", "")]
+    found = judge_urls(spark.createDataFrame(pages, SCHEMA), [Rule("block", "bad.co.uk", "/x/")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_distrust_passes_along_a_long_chain_and_around_circles(spark):
+    pages = [(i, f"http://h{i}.net/", f"<a href='http://h{i + 1}.net/'>next</a>") for i in range(14)]
+    pages += [(14, "http://h14.net/bad/", "<a href='http://h13.net/'>back</a>"), (15, "http://aside.net/", "<a href='http://aside2.net/'>")]
+    found = judge_urls(spark.createDataFrame(pages, SCHEMA), [Rule("block", "h14.net", "/bad/")]).collect()
+    assert {r.page_id for r in found if r.verdict == "allow"} == {15}
