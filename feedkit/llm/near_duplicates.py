@@ -7,8 +7,9 @@
 3. Each candidate is compared with its hub, the smallest document of most of its bands,
    and with the others of its block around that hub. Where n near copies all resemble
    their hub, this joins them in about n / BLOCK_DOCS tasks.
-4. Only bands whose documents are still apart are compared in full, block by block.
-   The work for such a band grows with the square of what is still apart.
+4. Bands whose documents are still apart are compared in full, block by block, but for
+   documents that have too many shingles of their own to reach the threshold with any
+   other. The work for such a band grows with the square of what is then still apart.
    Every comparison looks at sketch similarity first, corrected for chance, then at the
    full sets. A task returns only links that join what it had not joined yet.
 5. Connected components of the links are the groups.
@@ -89,16 +90,17 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def shared_bands(classes: DataFrame) -> DataFrame:
-    """(doc_id, key, low) for each band of registers that a document shares with another;
-    ``low`` is the smallest document that has the band."""
+    """(doc_id, key, low, least) for each band of registers that a document shares with another;
+    ``low`` is the smallest document that has the band, ``least`` the size of its smallest set."""
     width = 2 * BAND_ROWS
     bands = classes.select(
-        "doc_id",
+        "doc_id", "n_shingles",
         F.expr(f"posexplode(transform(sequence(0, {BUCKETS // BAND_ROWS - 1}), "
                f"i -> substring(registers, i * {width} + 1, {width}))) AS (band, piece)"),
-    ).select("doc_id", F.xxhash64("band", "piece").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return bands.join(shared.drop("high"), "key").select("doc_id", "key", "low")
+    ).select("doc_id", "n_shingles", F.xxhash64("band", "piece").alias("key"))
+    shared = bands.groupBy("key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("n_shingles").alias("least")).where("low < high")
+    return bands.join(shared.drop("high"), "key").select("doc_id", "key", "low", "least")
 
 
 def block_links(table: pa.Table) -> pa.Table:
@@ -159,21 +161,62 @@ def around_hubs(shared: DataFrame) -> DataFrame:
     return hubs.join(sizes, "hub").select("doc_id", "hub", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
 
 
-def across_parts(shared: DataFrame, placed: DataFrame, parts: DataFrame) -> DataFrame:
+def split_bands(rows: DataFrame) -> DataFrame:
+    """Rows (key, doc_id, part, done and others) of bands whose documents are of different parts, unless
+    all are done; of bands with the same documents, one."""
+    split = rows.groupBy("key").agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.bool_and("done").alias("done"),
+        F.count("doc_id").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+    ).where("first < last AND NOT done")
+    return rows.join(split.groupBy("n", "members").agg(F.min("key").alias("key")).select("key"), "key")
+
+
+@short_batches
+def unshared_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(doc_id, unshared): how many shingles of each ``chosen`` document no other one has."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, hasher = Splitter(lower=True), RunHash(0xC2B2AE3D27D4EB4F)
+        for piece in pieces(batches):
+            hashes, first = shingle_sets(splitter.split(piece.column("text")), hasher, SHINGLE_WORDS)
+            owner = pa.array(np.repeat(np.arange(piece.num_rows), np.diff(first)))
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(owner), pa.array(hashes.view(np.int64))], names=["doc_id", "shingle"])
+
+    texts = docs.select("doc_id", "text").join(small(chosen), "doc_id")
+    return (
+        texts.mapInArrow(run, f"doc_id {kind}, shingle BIGINT")
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+        .groupBy("doc_id").agg(F.count("shingle").alias("unshared"))
+    )
+
+
+def out_of_reach(docs: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents (doc_id) of split bands that can't be similar to any other one.
+
+    Two sets of n and m shingles reach the threshold only with PERCENT * (n + m) / (100 + PERCENT)
+    in common, and m is at least PERCENT % of n and the size of the smallest set of all bands."""
+    # A doc_id that stands for several texts is always compared.
+    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("doc_id").alias("texts")).where("texts = 1")
+    chosen = saved(rows.groupBy("doc_id").agg(F.min("least").alias("least")).join(sizes, "doc_id", "left"), "apart")
+    other = F.greatest(100 * F.col("least"), PERCENT * F.col("size"))
+    common = F.col("size") - F.col("unshared")
+    return chosen.join(unshared_shingles(docs, chosen.select("doc_id")), "doc_id").where(
+        100 * (100 + PERCENT) * common < PERCENT * (100 * F.col("size") + other)).select("doc_id")
+
+
+def across_parts(docs: DataFrame, classes: DataFrame, shared: DataFrame, placed: DataFrame, parts: DataFrame) -> DataFrame:
     """What ``compare`` still has to look at: documents that share a band but are of
     different parts, unless one task has compared all documents of that band before.
 
     The largest part of a band is only compared with the rest, never with itself."""
     known = placed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "full").select("doc_id", "hub", "blocks", "component")
     rows = shared.join(known, "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("part"),
+        "key", "doc_id", "least", F.coalesce("component", "doc_id").alias("part"),
         F.coalesce((F.col("doc_id") == F.col("low")) | ((F.col("hub") == F.col("low")) & (F.col("blocks") == 1)), F.lit(False)).alias("done"))
-    split = rows.groupBy("key").agg(
-        F.min("part").alias("first"), F.max("part").alias("last"), F.bool_and("done").alias("done"),
-        F.count("doc_id").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
-    ).where("first < last AND NOT done")
-    once = split.groupBy("n", "members").agg(F.min("key").alias("key"))  # several bands may have the same documents
-    rows = saved(rows.join(once.select("key"), "key").select("key", "doc_id", "part"), "split-bands")
+    rows = saved(split_bands(rows), "split-bands")
+    gone = saved(out_of_reach(docs, classes, rows), "out-of-reach")
+    rows = saved(split_bands(rows.join(small(gone), "doc_id", "left_anti")), "split-bands")
     sizes = rows.groupBy("key", "part").agg(F.count("doc_id").alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n"),
     ).select("key", F.col("main.part").alias("main"), F.ceil(F.col("main.n") / BLOCK_DOCS).alias("main_blocks"),
@@ -195,7 +238,7 @@ def links_between(docs: DataFrame, classes: DataFrame) -> DataFrame:
     near_hub = placed.select("doc_id", "hub", "block").union(hubs).select(
         "doc_id", F.col("hub").alias("group"), F.col("block").alias("low"), F.col("block").alias("high"), F.col("doc_id").alias("part"))
     links = saved(compare(docs, saved(near_hub, "blocks")), "hub-links")
-    return links.union(compare(docs, saved(across_parts(shared, placed, components(links)), "blocks")))
+    return links.union(compare(docs, saved(across_parts(docs, classes, shared, placed, components(links)), "blocks")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -210,7 +253,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     known = saved(sketch_documents(docs), "sketches")
     classes = saved(
         known.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("registers").alias("registers")),
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.first("registers").alias("registers"),
+             F.first("n_shingles").alias("n_shingles")),
         "classes",
     )
     groups = components(links_between(docs, classes))
