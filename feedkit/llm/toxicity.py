@@ -237,10 +237,10 @@ def train(docs: DataFrame, labels: DataFrame) -> TokenTagger | float:
     # The smallest hashes of either label: the same documents for any layout of the files.
     sample = None
     for toxic, (n, _) in counts.items():
-        rows = labelled.where((F.col("toxic") == toxic) & (F.col("bytes") <= MAX_TRAINING_BYTES))
-        rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS)
-        rows = rows.select("text", "toxic", F.lit(n).alias("stands_for"))
+        rows = chosen.where((F.col("toxic") == toxic) & (F.col("bytes") <= MAX_TRAINING_BYTES))
+        rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_DOCS).select("doc_id", F.lit(n).alias("stands_for"))
         sample = rows if sample is None else sample.union(rows)
+    sample = labelled.join(F.broadcast(sample), "doc_id").select("text", "toxic", "stands_for")
 
     def fit(table: pa.Table) -> pa.Table:
         toxic = table.column("toxic").to_numpy().astype(float)
