@@ -14,6 +14,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -82,7 +83,7 @@ class EliasFano:
 
 class WordEncoder:
     """Encodes whole texts with a tokenizer that treats words apart, as one that drops
-    white space and marks word ends does: each distinct word of a task is encoded once.
+    white space and marks word ends does: each distinct word is encoded once.
     ASCII letters followed by ASCII punctuation are taken apart too, and upper-case
     ASCII letters count as lower-case ones; both must be all the same to the tokenizer."""
 
@@ -126,6 +127,12 @@ class WordEncoder:
         return self.ids[at], ends[words.first]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(model: str) -> WordEncoder:
+    """One encoder per Python worker: a task starts with the words that earlier ones met."""
+    return WordEncoder(model)
+
+
 @short_batches
 def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, ids) per row: the text's ids, then ``end_id``, as little-endian unsigned
@@ -135,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(model.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(model.value), np.array([end_id], "<u4").tobytes()
         for piece in pieces(batches):
             ids, first = encoder.encode(piece.column("text"))
             data, first = memoryview(ids).cast("B"), (4 * first).tolist()
@@ -192,7 +199,7 @@ def write_token_file(encoded: DataFrame, folder: str, doc_ids: DataFrame) -> Non
     (
         Bucketizer(splits=bounds, inputCol="low", outputCol="range").transform(encoded.withColumn("low", low))
         .select(F.col("range").cast("int").alias("shard"), "doc_id", "ids")
-        .repartition("shard").sortWithinPartitions("shard", "doc_id", "ids")
+        .repartitionById(len(bounds) - 1, "shard").sortWithinPartitions("shard", "doc_id", "ids")
         .mapInArrow(blocks, "shard INT, block INT, offset BIGINT, n_tokens BIGINT, "
                             f"doc_ids ARRAY<{kind}>, ids BINARY, id_bytes INT, width INT, low BINARY, high BINARY, samples BINARY")
         .write.parquet(folder)
