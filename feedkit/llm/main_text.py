@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedkit.llm.boosting import BoostedTrees
-from feedkit.llm.tables import short_batches
+from feedkit.llm.tables import in_sample, short_batches
 
 TRAINING_PAGES = 500
 TOKEN_SLOTS = 32
 PAGES_AT_ONCE = 200
 
 # Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript iframe textarea button head form".split())
+SILENT = frozenset(
+    "script style noscript iframe textarea button head label fieldset nav menu aside header footer dialog".split()
+)
 RAW = r"script|style|noscript|iframe|textarea"
 # These are left out too, but only up to their own end tag: without one, what follows is text of the page.
 EMBEDDED = frozenset("template svg object canvas select".split())
@@ -54,20 +56,22 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ARTICLE = frozenset(("article", "main", "articlebody"))
+# A form with most of the page's text and one of these is the page itself, as some site software writes it.
+PROSE = frozenset(("article", "main", "h1", "p"))
 # Tags and words of class, id and role that name what is no part of the article around it.
 ASIDE = frozenset(
     "ad ads advert adverts advertisement aside banner comment comments complementary cookie cookies disqus menu nav "
-    "navigation newsletter notice promo related share sharing sidebar sponsored subscribe".split()
+    "navigation newsletter notice promo related replies reply respond share sharing sidebar sponsored subscribe footer".split()
 )
 
 
 class Element:
-    __slots__ = ("parent", "depth", "tag", "names", "items", "text", "links", "elements", "children", "place")
+    __slots__ = ("parent", "depth", "tag", "names", "items", "text", "links", "elements", "prose", "children", "place")
 
     def __init__(self, parent: int, depth: int, tag: str, names: tuple[str, ...], place: int):
         self.parent, self.depth, self.tag, self.names, self.place = parent, depth, tag, names, place
         self.items: list[str | int] = []  # texts and the numbers of child elements, in order
-        self.text = self.links = self.elements = self.children = 0
+        self.text = self.links = self.elements = self.prose = self.children = 0
 
 
 def parse(html: str) -> list[Element]:
@@ -122,6 +126,7 @@ def parse(html: str) -> list[Element]:
         if k:
             above = page[e.parent]
             above.text, above.links, above.elements = above.text + e.text, above.links + e.links, above.elements + e.elements + 1
+            above.prose += e.prose + (e.tag in PROSE)
     return page
 
 
@@ -142,13 +147,31 @@ def features(page: list[Element]) -> np.ndarray:
     return np.hstack((own, tokens))
 
 
+def never_text(page: list[Element]) -> np.ndarray:
+    """Which elements are left out whatever the trees say: those that HTML sets apart from the
+    text, forms, and articles inside an article, which are its readers' replies."""
+    out, inside = np.zeros(len(page), dtype=bool), np.zeros(len(page), dtype=bool)
+    for k, e in enumerate(page[1:], 1):
+        inside[k] = inside[e.parent] or page[e.parent].tag == "article"
+        form = e.tag == "form" and not (e.prose and 2 * e.text > page[0].text)
+        out[k] = form or e.tag in SILENT or (e.tag == "article" and inside[k])
+    return out
+
+
+def without_trees(page: list[Element]) -> np.ndarray:
+    """Chances for when no page shows what an article is: all counts but small elements named
+    like asides."""
+    return np.array([2 * e.text > page[0].text or ASIDE.isdisjoint((e.tag, *e.names)) for e in page], dtype=float)
+
+
 def marked_labels(page: list[Element]) -> np.ndarray | None:
     """Which elements to keep: those in the marked article but for asides, and those around
     it of whose text they are the most. None without a marked article."""
     inside, aside, text = np.zeros(len(page), dtype=bool), np.zeros(len(page), dtype=bool), np.zeros(len(page))
+    never = never_text(page)
     for k, e in enumerate(page[1:], 1):
         names = {e.tag, *e.names}
-        aside[k] = aside[e.parent] or (inside[e.parent] and not ASIDE.isdisjoint(names))
+        aside[k] = aside[e.parent] or never[k] or (inside[e.parent] and not ASIDE.isdisjoint(names))
         inside[k] = not aside[k] and (inside[e.parent] or not ARTICLE.isdisjoint(names))
     if not inside.any():
         return None
@@ -175,9 +198,9 @@ def decode(page: list[Element], chance: np.ndarray) -> np.ndarray:
         above = page[k].parent
         keep[above] += max(keep[k], drop[k])
         drop[above] += drop[k]
-    kept = keep > drop
-    for k, e in enumerate(page):
-        kept[k] &= e.tag not in SILENT and (k == 0 or kept[e.parent])
+    kept = (keep > drop) & ~never_text(page)
+    for k, e in enumerate(page[1:], 1):
+        kept[k] &= kept[e.parent]
     return kept
 
 
@@ -209,7 +232,7 @@ def train(pages: DataFrame, limit: int = TRAINING_PAGES) -> BoostedTrees | None:
     None if no page does. Features are made in tasks; the driver gets those of the sample."""
     marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)\b|articleBody|role=.?main"))
     share = min(1.0, limit / max(marked.count(), 1))
-    chosen = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct().limit(2 * limit)
+    chosen = marked.where(in_sample(share, "html")).distinct().limit(2 * limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +256,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
     The text is empty for a null or empty page and for one without an article. If no page
-    of the table marks its article, all text but that of scripts, styles and forms counts."""
+    of the table marks its article, all text counts but for forms, menus, comments and the like,
+    which are known by their names."""
     trees = train(pages)
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType()),
                            T.StructField("n_chars", T.LongType())])
@@ -244,8 +268,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 batch = whole.slice(at, PAGES_AT_ONCE)
                 parsed = [parse(html or "") for html in batch.column("html").to_pylist()]
                 count = np.cumsum([len(p) for p in parsed])
-                rows = np.concatenate([features(p) for p in parsed])
-                chance = trees.predict(rows) if trees else np.ones(len(rows))
+                chance = trees.predict(np.concatenate([features(p) for p in parsed])) if trees else np.concatenate([without_trees(p) for p in parsed])
                 texts = [text_of(p, decode(p, c)) for p, c in zip(parsed, np.split(chance, count[:-1]))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedkit.session import fresh_folder
@@ -28,6 +28,11 @@ def short_batches(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return limited
 
 
+def in_sample(share: float, column: str) -> Column:
+    """Whether a row is in a sample of about ``share`` of all rows, chosen by a hash of ``column``."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 53)) < int(share * (1 << 53))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it from there."""
     folder = fresh_folder(df.sparkSession, name)

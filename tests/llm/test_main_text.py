@@ -64,3 +64,30 @@ def test_icons_do_not_swallow_what_follows():
                  "<p>a <svg><svg><text>no</text></svg><text>no</text></svg>b</p><template><p>no</p></template>c"):
         parsed = main_text.parse(html)
         assert main_text.text_of(parsed, main_text.decode(parsed, np.ones(len(parsed)))).split() == ["a", "b", "c"], html
+
+
+def test_only_the_article_of_unusual_pages(spark):
+    """Made-up pages: one inside a form, headers, footers and replies inside the article."""
+    rng = random.Random(8)
+    made = [page(rng, k) for k in range(120)]
+    rows, want = [p for p, _ in made], {}
+    for k in range(200, 240):
+        (_, url, html), want[k] = page(rng, k)
+        if k % 4 == 0:
+            html = html.replace("<body>", "<body><form action='/'><input name=state>").replace("</body>", "</form></body>")
+        elif k % 4 == 1:
+            html = html.replace("<article>", "<article><header>By a writer</header>").replace("</article>", "<footer>Filed under w1</footer></article>")
+        elif k % 4 == 2:
+            html = html.replace("</article>", f"<article class='reply'><p>{' '.join(prose(rng, 60))}</p></article></article>")
+        else:
+            html = html.replace("</article>", "<form><label>Your name</label><p>Write to us</p><input></form></article>")
+        rows.append((k, url, html))
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [k for k in want if found[k] != want[k]] == []
+
+
+def test_menus_and_footers_go_when_no_page_marks_its_article(spark):
+    html = ("<body class='with-sidebar'><nav>Home</nav><div class=menu>More</div><h1>One</h1><p>two three four five six</p>"
+            "<div id=comments>No</div><footer>2020</footer></body>")
+    found = main_text.extract_main_text(spark.createDataFrame([(1, "u", html)], SCHEMA)).first()
+    assert found.text == "One two three four five six"
