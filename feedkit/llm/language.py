@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedkit.llm.tables import short_batches
+from feedkit.llm.tables import in_sample, short_batches
 from feedkit.llm.words import LOWER, RunHash, mix, pieces, text_bytes
 
 BUCKET_BITS = 16
@@ -28,6 +28,7 @@ LENGTHS = (1, 2, 3)
 SMOOTHING = 0.5
 MAX_TRAINING_ROWS = 50_000
 UNDETERMINED = "und"
+NOISE = -14.0  # about a million to one that a text is noise
 
 
 class NGrams:
@@ -93,7 +94,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageMod
     labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     share = max_rows / max(labelled.count(), 1)
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(in_sample(share, "doc_id"))
     rows = count_ngrams(labelled).groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(rows["lang"]))
     counts = np.zeros((BUCKETS + 1, len(languages)))
@@ -104,12 +105,15 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageMod
 
 @short_batches
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) per row: the likeliest language and its probability.
+    """(doc_id, lang_pred, score, evidence) per row: the likeliest language, its probability
+    among the known ones, and the logarithm of how many times likelier the text is in that
+    language than as noise, in which all n-grams are equally frequent.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every text
+    A text that is null or has no letter is ``und`` with score and evidence 0, and so is every text
     when the model knows no language. Ties go to the first language by name."""
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
-                           T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+                           T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("evidence", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, known = NGrams(), model
@@ -118,16 +122,19 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             total = np.tile(known.prior, (piece.num_rows, 1))
             letters = piece.column("letters").to_numpy(zero_copy_only=False).astype(bool)
             best, score = np.full(piece.num_rows, len(names) - 1), np.zeros(piece.num_rows)
+            evidence = np.zeros(piece.num_rows)
             if known.languages:
                 for buckets, before in grams.read(piece.column("text")):
                     some = np.flatnonzero(np.diff(before))
+                    evidence += np.diff(before) * np.log(BUCKETS)
                     if len(some):
                         total[some] += np.add.reduceat(known.weights[buckets], before[some], axis=0, dtype=np.float64)
                 top = total.max(axis=1)
+                evidence = np.where(letters, evidence + top - known.prior[total.argmax(axis=1)], 0.0)
                 best = np.where(letters, total.argmax(axis=1), best)
                 score = np.where(letters, 1 / np.exp(total - top[:, None]).sum(axis=1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], names=schema.names)
+                [piece.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(evidence)], names=schema.names)
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     return docs.select("doc_id", "text", letters).mapInArrow(run, schema)
@@ -147,8 +154,12 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language can't be determined."""
+    """``docs`` without the documents that are in none of the languages learnt from them: those
+    without a letter, and those that are likelier noise than text of their best language by a
+    million to one. If no row has a language, every document with a letter stays."""
     model = train(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id")  # the whole row travels as the id
-    found = predict(docs.select(row, "text"), model).where(F.col("lang_pred") != UNDETERMINED)
+    found = predict(docs.select(row, "text"), model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("evidence") > NOISE))
     return found.select([F.col(f"doc_id.`{c}`").alias(c) for c in docs.columns])

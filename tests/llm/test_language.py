@@ -45,3 +45,12 @@ def test_odd_rows(spark):
     assert language.identify_languages(docs.where("false")).collect() == []
     nothing_known = language.identify_languages(docs.withColumn("lang", docs.lang.substr(9, 1)).where("doc_id = 103")).first()
     assert nothing_known.lang_pred in ("und", "")
+
+
+def test_texts_in_no_known_language_are_rejected(spark):
+    rows, _ = corpus()
+    strange = [(1000, "การทดสอบ " * 20, None, "s", 180), (1001, "\u4e00\u4e8c\u4e09" * 50, None, "s", 150)]
+    docs = spark.createDataFrame(rows + strange, SCHEMA)
+    assert {r.doc_id for r in language.in_known_language(docs).collect()} == {r[0] for r in rows}
+    unlabelled = docs.withColumn("lang", docs.lang.substr(1, 0)).selectExpr("doc_id", "text", "nullif(lang, '') AS lang")
+    assert language.in_known_language(unlabelled).count() == len(rows) + 2
