@@ -20,18 +20,22 @@ from feedkit.llm.tables import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents in none of the languages that the labelled ones teach."""
     return in_known_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut passages of 50 words and more that a document with a smaller doc_id has too."""
     return without_repeated_passages(docs)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that contain an item of the table benchmark."""
     return without_test_items(docs, table(spark, tables_dir, "benchmark"))
 
 
