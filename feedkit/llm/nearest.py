@@ -7,8 +7,8 @@
   with a penalty on full lists.
 * Every vector goes to its nearest list, and vectors near a boundary also to the next
   ones. Lists are found by a best-first walk over a graph of neighbouring centroids.
-* A query visits the lists whose centroids are at most ``reach`` times as far as the
-  nearest. How far that must be depends on the number of lists and on how clustered the
+* A query walks the same graph. It visits the nearest lists that surely hold a full answer,
+  and all others whose centroids are at most ``reach`` times as far as those. How far that must be depends on the number of lists and on how clustered the
   vectors are, so it is measured: about TRIAL_QUERIES queries are compared with all
   vectors, and the reach is the least that finds RECALL of their true neighbours.
 * Lists and their queries are cut into blocks, so one task compares two blocks with one
@@ -50,23 +50,51 @@ class Lists:
     centroids: np.ndarray
     near: np.ndarray  # each centroid's neighbours
     longest: float  # squared length of the longest vector
+    sizes: np.ndarray | None = None  # how many vectors each list holds
+    need: int = 0  # how many of them surely hold a full answer
     reach: float = 1.0
+    width: int = NEIGHBOURS  # how many lists most queries visit
 
     def lifted(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest - (vectors**2).sum(axis=1), 0))
         return np.column_stack((vectors, rest)).astype(np.float32)
 
-    def remoteness(self, queries: np.ndarray) -> np.ndarray:
-        """How many times as far as its nearest centroid each centroid is from each query."""
-        points, centre = self.lifted(queries, query=True).astype(np.float64), self.centroids.astype(np.float64)
-        square = (points**2).sum(axis=1)[:, None] - 2 * points @ centre.T + (centre**2).sum(axis=1)
-        far = np.sqrt(np.maximum(square, 1e-12 * self.longest))  # a query may be a centroid itself
-        return far / far.min(axis=1)[:, None]
+    def measured(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """What ``walk`` returns, by measuring all centroids."""
+        centre = self.centroids.astype(np.float64)
+        square = (points.astype(np.float64) ** 2).sum(axis=1)[:, None] - 2 * points @ centre.T + (centre**2).sum(axis=1)
+        far = np.sqrt(np.maximum(square, 0))
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        return order, np.take_along_axis(far, order, axis=1)
+
+    def unit(self, found: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """How far each query must look for lists that surely hold a full answer; infinite if
+        those found don't. A query may be a centroid itself, so it is never zero."""
+        seen = np.cumsum(self.sizes[found], axis=1)
+        place = (seen < self.need).sum(axis=1)
+        last = far[np.arange(len(far)), np.minimum(place, far.shape[1] - 1)]
+        return np.where(place < far.shape[1], np.maximum(last, 1e-6 * np.sqrt(self.longest)), np.inf)
+
+    def lists_of(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's row and a list that it visits."""
+        points, total = self.lifted(queries, query=True), len(self.centroids)
+        waiting, width, rows, lists = np.arange(len(queries)), self.width, [], []
+        while len(waiting):
+            found, far = self.walk(points[waiting], width)
+            inside = far <= (self.reach * (1 + 1e-5) * self.unit(found, far))[:, None]
+            done = ~inside[:, -1] | (width >= total)
+            row, column = np.nonzero(inside & done[:, None])
+            rows.append(waiting[row])
+            lists.append(found[row, column])
+            waiting, width = waiting[~done], 4 * width
+        return np.concatenate(rows), np.concatenate(lists)
 
     def walk(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's ``width`` nearest centroids, nearest first, and their distances."""
+        """Each point's ``width`` nearest centroids, nearest first, and their distances. A walk
+        to a quarter of all centroids would cost more than measuring them all."""
         n, total = len(points), len(self.centroids)
-        width = min(width, total)
+        if 4 * width >= total:
+            return self.measured(points, width)
         rows = np.arange(n)[:, None]
         seen, open_ = np.zeros((n, total), dtype=bool), np.zeros((n, total), dtype=bool)
         distance = np.full((n, total), np.inf, dtype=np.float32)
@@ -146,7 +174,7 @@ def to_lists(nodes: DataFrame, index: Lists, query: bool) -> DataFrame:
                 batch = whole.slice(at, step)
                 vectors = vectors_of(batch)
                 if query:
-                    row, own = np.nonzero(index.remoteness(vectors) <= index.reach)
+                    row, own = index.lists_of(vectors)
                 else:
                     found, far = index.walk(index.lifted(vectors, query), 8 * COPIES)
                     keep = far <= far[:, :1] * COPY_RATIO
@@ -224,9 +252,9 @@ def compare_with_all(nodes: DataFrame, trial: np.ndarray, least: np.ndarray, bes
     return nodes.select("node", "low", "vector").mapInArrow(run, PAIR_SCHEMA)
 
 
-def measured_reach(index: Lists, nodes: DataFrame, entries: DataFrame, sample: np.ndarray, trial: np.ndarray, k: int) -> float:
-    """The least reach with which the rows of ``trial`` find RECALL of their ``k`` nearest
-    nodes, themselves left out. ``sample`` holds some of the nodes' vectors: what scores
+def set_reach(index: Lists, nodes: DataFrame, entries: DataFrame, sample: np.ndarray, trial: np.ndarray, k: int) -> None:
+    """Give ``index`` the least reach with which the rows of ``trial`` find RECALL of their ``k``
+    nearest nodes, themselves left out. ``sample`` holds some of the nodes' vectors: what scores
     below a row's best ones there is none of its nearest."""
     least = np.full(len(trial), -np.inf)
     if len(sample) > k:
@@ -235,10 +263,12 @@ def measured_reach(index: Lists, nodes: DataFrame, entries: DataFrame, sample: n
     best = Window.partitionBy("query").orderBy(F.desc("score"), "low")
     true = compare_with_all(nodes, trial, least, k).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
     placed = entries.select("node", "list").join(F.broadcast(true.select("query", "node")), "node").toPandas()
-    if placed.empty:
-        return 1.0
-    placed["reach"] = index.remoteness(trial)[placed["query"], placed["list"]]
-    return float(np.quantile(placed.groupby(["query", "node"])["reach"].min(), RECALL, method="higher"))
+    found, far = index.measured(index.lifted(trial, query=True), len(index.centroids))
+    times = far / index.unit(found, far)[:, None]
+    if len(placed):
+        placed["reach"] = np.take_along_axis(times, np.argsort(found, axis=1), axis=1)[placed["query"], placed["list"]]
+        index.reach = max(1.0, float(np.quantile(placed.groupby(["query", "node"])["reach"].min(), RECALL, method="higher")))
+    index.width = int(np.quantile((times <= index.reach).sum(axis=1), 0.9)) + 1
 
 
 @short_batches
@@ -298,7 +328,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     lists = fit(sample, longest, count)
 
     entries = saved(to_lists(nodes, lists, query=False), "entries")
-    lists.reach = measured_reach(lists, nodes, entries, sample, some_vectors(query_nodes, asked_count, TRIAL_QUERIES), k)
+    sizes = entries.groupBy("list").count().toPandas()  # MAX_LISTS rows at most
+    lists.sizes = np.bincount(sizes["list"], sizes["count"], len(lists.centroids))
+    lists.need = COPIES * (k + 1)  # a vector is in COPIES lists at most, and one is the query's own
+    set_reach(lists, nodes, entries, sample, some_vectors(query_nodes, asked_count, TRIAL_QUERIES), k)
     visits = saved(to_lists(query_nodes, lists, query=True), "queries")
     pairs = in_blocks(visits, "queries").join(in_blocks(entries, "entries"), "list")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "low")

@@ -50,6 +50,22 @@ def test_recall_holds_with_many_lists_and_no_clusters(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(want)
 
 
+def test_small_clusters_get_full_answers(spark, monkeypatch):
+    monkeypatch.setattr(nn, "LIST_SIZE", 64)
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=(24, 16))
+    cluster = np.concatenate((np.repeat(np.arange(16), 250), np.repeat(np.arange(16, 24), 10)))
+    data = centre[cluster] + 0.1 * rng.normal(size=(len(cluster), 16))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    ids = np.where(cluster < 16, np.arange(len(cluster)), 20 * np.arange(len(cluster)))  # all of the small ones ask
+    rows = list(zip(ids.tolist(), data.astype(np.float32).tolist()))
+    found, want = search(spark, rows), brute(rows, 20)
+    assert found.keys() == want.keys() and all(len(f) == 20 for f in found.values())
+    small = [q for q in want if q >= 4000]
+    for some in (small, want.keys() - set(small)):
+        assert sum(len({i for i, _ in found[q]} & {i for i, _ in want[q]}) for q in some) >= 0.9 * 20 * len(some)
+
+
 def test_few_and_odd_vectors(spark):
     one = [1.0] + [0.0] * 15
     rows = [(0, one), (1, one), (1, one), (2, [0.5] * 16), (3, None), (4, [0.0] * 16), (5, [float("nan")] * 16), (6, [None] + one[1:]),
