@@ -10,7 +10,7 @@ a document with a smaller doc_id. Windows are the edges of the graph.
 * Where paths of one anchor differ, as at the ends of a repeated passage, the texts
   are read again and those paths are taken apart into single windows.
 
-Removal works on the words themselves: a last join takes each document's repeated
+Removal works on the words themselves: one join takes each document's repeated
 paths and windows back to its text, where they are found again before words go.
 """
 
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ from feedkit.operators.joins import skew_join
 
 WINDOW = 50
 ANCHOR = 10
+FILTER_BITS = 1 << 27  # 16 MB
 
 
 class Paths:
@@ -92,10 +94,11 @@ def path_rows(docs: DataFrame) -> DataFrame:
 
 
 @short_batches
-def window_rows(docs: DataFrame) -> DataFrame:
-    """(anchor, window, doc_id) for every window whose anchor is in the row's list
-    ``anchors``."""
-    schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("window", T.LongType()),
+def window_rows(docs: DataFrame, branching: Broadcast | None) -> DataFrame:
+    """(anchor, window, doc_id) for every window whose anchor has its bit in ``branching``
+    or, without that, is in the row's list ``anchors``. Of the anchor, which tells windows with
+    equal hashes apart, half the bits are enough."""
+    schema = T.StructType([T.StructField("anchor", T.IntegerType()), T.StructField("window", T.LongType()),
                            T.StructField("doc_id", docs.schema["doc_id"].dataType)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,14 +106,34 @@ def window_rows(docs: DataFrame) -> DataFrame:
         for piece in pieces(batches):
             found.read(piece.column("text"))
             owner = np.repeat(np.arange(piece.num_rows), np.diff(found.first))
-            which = np.flatnonzero(listed(found.key, owner, piece.column("anchors")))
+            if branching:
+                bit = found.key & np.uint64(FILTER_BITS - 1)
+                hit = np.frombuffer(branching.value, np.uint8)[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+            else:
+                hit = listed(found.key, owner, piece.column("anchors"))
+            which = np.flatnonzero(hit)
+            windows = found.windows(which)
+            # A text that goes round in circles has few different windows.
+            once = np.unique(windows ^ owner[which].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)[1]
+            which, windows = which[once], windows[once]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.key[which].view(np.int64)), pa.array(found.windows(which).view(np.int64)),
+                [pa.array(found.key[which].astype(np.uint32).view(np.int32)), pa.array(windows.view(np.int64)),
                  piece.column("doc_id").take(pa.array(owner[which]))],
                 names=schema.names,
             )
 
-    return docs.select("doc_id", "text", "anchors").mapInArrow(run, schema)
+    columns = ["doc_id", "text"] + ([] if branching else ["anchors"])
+    return docs.select(*columns).where("doc_id IS NOT NULL").mapInArrow(run, schema)
+
+
+def anchor_bits(anchors: DataFrame) -> bytes:
+    """FILTER_BITS bits, of which each anchor sets the one that its last bits number."""
+    bit = F.pmod("anchor", F.lit(FILTER_BITS)) + 1  # Spark's bitmaps number their bits from 1
+    placed = anchors.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"))
+    bits = bytearray(FILTER_BITS // 8)
+    for part, some in placed.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit")).collect():
+        bits[(part - 1) * len(some) : part * len(some)] = some
+    return bytes(bits)
 
 
 def listed(keys: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -136,29 +159,38 @@ def with_origin(rows: DataFrame, shared: DataFrame, key: str, hot_rows: int = 1_
     return skew_join(shared.drop("last", "uses"), rows, key, hot=hot, large_rows_distinct=True)
 
 
+def branching_windows(docs: DataFrame, paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The single windows of every anchor that branches, perhaps with some of other anchors,
+    which do no harm: they repeat where their whole path does.
+
+    A filter of FILTER_BITS bits tells tasks which windows to hand over while they read the
+    texts. More anchors than it can tell apart are taken to the texts by a join."""
+    branching = nodes.where("branches")
+    if branching.count() <= FILTER_BITS // 8:
+        return window_rows(docs, docs.sparkSession.sparkContext.broadcast(anchor_bits(branching)))
+    lists = with_origin(paths, branching, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    return window_rows(docs.select("doc_id", "text").join(lists, "doc_id"), None)
+
+
 def repeat_marks(docs: DataFrame) -> DataFrame:
     """What repeats in each document that has a repeat: doc_id, ``whole`` (anchors of
     paths that repeat as a whole) and ``windows`` (single windows)."""
     paths = path_rows(docs)
     branches = (F.min("path") != F.max("path")).alias("branches")
     nodes = saved(first_users(paths, ["anchor"], branches), "anchors")
-    hits = with_origin(paths.select("anchor", "doc_id").distinct(), nodes, "anchor")
-    hits = saved(
-        hits.where("branches OR doc_id > origin").groupBy("doc_id").agg(
-            F.collect_list(F.when(F.col("branches"), F.col("anchor"))).alias("anchors"),
-            F.collect_list(F.when(~F.col("branches"), F.col("anchor"))).alias("whole"),
-        ),
-        "repeated-paths",
+    paths = paths.select("anchor", "doc_id").distinct()
+    whole = (
+        with_origin(paths, nodes.where("NOT branches"), "anchor")
+        .where("doc_id > origin").groupBy("doc_id").agg(F.collect_list("anchor").alias("whole"))
     )
-    apart = docs.select("doc_id", "text").join(hits.where("size(anchors) > 0").select("doc_id", "anchors"), "doc_id")
-    windows = saved(window_rows(apart).distinct(), "windows")
+    windows = saved(branching_windows(docs, paths, nodes), "windows")
     edge = F.struct("anchor", "window").alias("edge")
     repeated = first_users(windows, ["anchor", "window"]).select(edge, "origin", "last", "uses")
     late = (
         with_origin(windows.select(edge, "doc_id"), repeated, "edge")
-        .where("doc_id > origin").groupBy("doc_id").agg(F.collect_list("edge.window").alias("windows"))
+        .where("doc_id > origin").groupBy("doc_id").agg(F.collect_set("edge.window").alias("windows"))
     )
-    return hits.select("doc_id", "whole").join(late, "doc_id", "full")
+    return whole.join(late, "doc_id", "full")
 
 
 @short_batches

@@ -40,6 +40,13 @@ def test_one_long_shared_passage_with_many_ends(spark):
     assert {tuple(r) for r in found} == expected(rows)
 
 
+def test_more_branching_anchors_than_the_filter_holds(spark, monkeypatch):
+    rows = documents()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    monkeypatch.setattr(rp, "FILTER_BITS", 8)
+    assert {tuple(r) for r in rp.remove_repeated_passages(docs).collect()} == expected(rows)
+
+
 def test_odd_rows_and_other_columns(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text, "en", None, 1), (3, text, None, "s", 2), (3, text, None, None, 3), (5, text + "\nmore", None, None, 4),
