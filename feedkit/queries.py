@@ -26,7 +26,8 @@ from feedkit.operators.records import valid_records as valid_rows
 from feedkit.operators.partitioning import session_slots, spread
 from feedkit.operators.samples import group_samples
 from feedkit.operators.transform import chain, flat_map
-from feedkit.plans import catalogue, feed_cleaning, offers, price_summaries, squares, visits
+from feedkit.plans import catalogue, feed_cleaning, name_variants, offers, price_summaries, redeliveries, squares
+from feedkit.plans import stock_transfers, table_profile as profiles, visits
 from feedkit.plans import feed_calendar as calendar
 from feedkit.plans import stock_report as report
 from feedkit.session import fresh_folder
@@ -371,6 +372,26 @@ def feed_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendar.feed_calendar(_feed(spark, tables_dir))
 
 
+def feed_redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines kept, added and removed by each repeated delivery of a file; the changed lines are written."""
+    return redeliveries.run_redelivery_changes(spark, _feed(spark, tables_dir), fresh_folder(spark, "redelivery_changes"))
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, variety and dominating values of every column of the raw tables."""
+    return profiles.table_profile({name: read_table(spark, tables_dir, name) for name in profiles.RAW_TABLES})
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to move from warehouses with plenty of a product to those that run low."""
+    return stock_transfers.stock_transfer_plan(read_table(spark, tables_dir, "inventory"))
+
+
+def misspelt_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of product names that are one or two edits apart."""
+    return name_variants.misspelt_names(read_table(spark, tables_dir, "product_feed"))
+
+
 def clean_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that cannot be cleaned, with where they came from and why."""
     return feed_ops.rejects(_feed(spark, tables_dir))
