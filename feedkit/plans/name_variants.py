@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedkit.operators.partitioning import task_slots
+
 MOST_EDITS = 2
 PIECES = 6
 
@@ -72,6 +74,10 @@ def misspelt_names(products: DataFrame, *, pieces: int = PIECES) -> DataFrame:
         .groupBy("name").agg(F.count_distinct("product_id").alias("products"))
         .withColumn("id", F.xxhash64("name"))
     )
+    # The names are small but their keys are many; a set number of partitions keeps Spark from
+    # merging the names into a few tasks.
+    tasks = max(task_slots(products), int(products.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    names = names.repartition(tasks, "id")
     longer = _keys(names, pieces, [(0, 0)], "a")
     other = _keys(names, pieces, [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1)], "b")
     met = longer.join(other, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
