@@ -100,7 +100,8 @@ def shared_bands(classes: DataFrame) -> DataFrame:
     ).select("doc_id", "n_shingles", F.xxhash64("band", "piece").alias("key"))
     shared = bands.groupBy("key").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("n_shingles").alias("least")).where("low < high")
-    return bands.join(shared.drop("high"), "key").select("doc_id", "key", "low", "least")
+    # Spark's estimate of a size leaves out the rows that exploding adds; without the hint it broadcasts all bands.
+    return bands.hint("merge").join(shared.drop("high"), "key").select("doc_id", "key", "low", "least")
 
 
 def block_links(table: pa.Table) -> pa.Table:
