@@ -4,6 +4,7 @@ import pytest
 from feedkit.llm import near_duplicates as nd
 from feedkit.llm.hyperminhash import similarity, sketches
 from feedkit.llm.words import mix
+from tests.helpers import plan_text
 from tests.llm.helpers import SCHEMA, documents, prose, shingles
 
 
@@ -80,3 +81,10 @@ def test_drifting_copies_that_no_longer_resemble_the_first(spark, monkeypatch):
             rows.append((start + i * 7 % 40, " ".join(w), None, None, None))
     found = nd.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {tuple(r) for r in found} == expected(rows)
+
+
+def test_bands_are_never_broadcast(spark):
+    classes = spark.createDataFrame([(i, 9, bytes(2 * nd.BUCKETS)) for i in range(3)], "doc_id BIGINT, n_shingles BIGINT, registers BINARY")
+    shared = nd.shared_bands(classes)
+    assert shared.count() == 3 * nd.BUCKETS // nd.BAND_ROWS
+    assert "Broadcast" not in plan_text(shared)
