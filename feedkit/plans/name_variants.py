@@ -80,12 +80,13 @@ def misspelt_names(products: DataFrame, *, pieces: int = PIECES) -> DataFrame:
     names = names.repartition(tasks, "id")
     longer = _keys(names, pieces, [(0, 0)], "a")
     other = _keys(names, pieces, [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1)], "b")
-    met = longer.join(other, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # Spark's estimate of a size leaves out that each name has many keys; without the hint it broadcasts all of them.
+    met = longer.hint("merge").join(other, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
     def side(letter: str) -> DataFrame:
         return names.select(F.col("id").alias(letter), F.struct("name", "products").alias(f"of_{letter}"))
 
-    pairs = met.join(side("a"), "a").join(side("b"), "b").select(
+    pairs = met.hint("merge").join(side("a"), "a").hint("merge").join(side("b"), "b").select(
         F.least("of_a", "of_b").alias("x"), F.greatest("of_a", "of_b").alias("y"))
     return (
         pairs.withColumn("edits", F.levenshtein("x.name", "y.name", MOST_EDITS))

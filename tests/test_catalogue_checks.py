@@ -7,7 +7,7 @@ import pytest
 from feedkit import queries as q
 from feedkit import schemas
 from feedkit.plans import name_variants, redeliveries, stock_transfers, table_profile
-from tests.helpers import duckdb_rows, multiset
+from tests.helpers import duckdb_rows, multiset, plan_text
 
 CASES = {
     "feed_redelivery_changes": (q.feed_redelivery_changes, redeliveries.REDELIVERY_CHANGES_SQL),
@@ -94,3 +94,7 @@ def test_misspelt_names_equal_comparing_every_pair(spark):
     assert got == {pair: n for pair, n in close.items() if n <= 2}
     listed = name_variants.misspelt_names(products).where("name_a = 'lamp 12' AND name_b = 'lampe 12'").first()
     assert (listed.products_a, listed.products_b) == (2, 1)
+
+
+def test_search_keys_of_names_are_never_broadcast(spark, tables_dir):
+    assert "Broadcast" not in plan_text(q.misspelt_product_names(spark, tables_dir))
