@@ -13,9 +13,11 @@ it is fixed at the query's first start. Deduplication across the whole stream
 distinct keys in the state store, with no watermark, because a repeat may
 arrive at any time. It runs in two steps, first by (row, salt) and then by row,
 because a stateful dedup shuffles on its key without combining repeats first:
-the salt spreads the copies of one row over several tasks. For large streams
-use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``).
+the salt spreads the copies of one row over several tasks.
+
+New stateful queries keep their state in RocksDB, on the executors' disks, unless the session names
+another provider (``spark.sql.streaming.stateStore.providerClass``). Spark's default provider keeps
+every key in memory and copies all of them for each micro-batch.
 """
 
 from __future__ import annotations
@@ -44,21 +46,35 @@ from feedkit.sinks.text import render_lines, write_lines
 Trigger = Mapping[str, Any]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = {
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys costs a look-up for each one written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start a query with ``partitions`` state partitions. A streaming query reads
-    the shuffle partition count once, at its first start, and keeps it in its
-    checkpoint, so the session setting is changed only while the query starts."""
-    if partitions is None:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a query with ``partitions`` state partitions (default: the session's shuffle
+    partitions) and its state in RocksDB. A streaming query reads these settings once, at its
+    first start, and keeps them in its checkpoint, so the session is changed only while the
+    query starts."""
+    wanted = {} if partitions is None else {SHUFFLE_PARTITIONS: str(partitions)}
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        wanted |= ROCKSDB
+    previous = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _start(
@@ -71,7 +87,7 @@ def _start(
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
     )
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _state_settings(df.sparkSession, state_partitions):
         return writer.start()
 
 
@@ -209,7 +225,7 @@ def start_stock_report(
         .option("checkpointLocation", checkpoint)
         .trigger(**dict(trigger or AVAILABLE_NOW))
     )
-    with _state_partitions(inventory.sparkSession, state_partitions):
+    with _state_settings(inventory.sparkSession, state_partitions):
         return writer.start()
 
 
@@ -235,7 +251,7 @@ def start_daily_record_totals(
         batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**dict(trigger or AVAILABLE_NOW))
-    with _state_partitions(records.sparkSession, state_partitions):
+    with _state_settings(records.sparkSession, state_partitions):
         return writer.foreachBatch(deliver).start()
 
 
