@@ -145,7 +145,7 @@ def stream_stock_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream stock rows against the catalogue until all have been read."""
     out = fresh_folder(spark, "stream_stock_report")
     query = streams.start_stock_report(
-        read_table_stream(spark, tables_dir, "inventory", max_files_per_trigger=1),
+        read_table_stream(spark, tables_dir, "inventory"),
         read_table(spark, tables_dir, "product_feed"),
         out,
         fresh_folder(spark, "stream_stock_report_checkpoint"),
@@ -257,7 +257,7 @@ def stream_non_negative_squares(spark: SparkSession, tables_dir: str) -> DataFra
     """Square non-negative readings as a stream until all have arrived; read the lines back."""
     out = fresh_folder(spark, "stream_non_negative_squares")
     query = streams.start_non_negative_squares(
-        read_table_stream(spark, tables_dir, "readings", max_files_per_trigger=1),
+        read_table_stream(spark, tables_dir, "readings"),
         out,
         fresh_folder(spark, "stream_non_negative_squares_checkpoint"),
     )
@@ -312,7 +312,7 @@ def stream_validated_negative_squares(spark: SparkSession, tables_dir: str) -> D
     """The validated negative-squares job as a stream; read the squares back."""
     out = fresh_folder(spark, "stream_validated_squares")
     streams.start_validated_negative_squares(
-        read_table_stream(spark, tables_dir, "raw_records", max_files_per_trigger=1),
+        read_table_stream(spark, tables_dir, "raw_records"),
         out,
         fresh_folder(spark, "stream_validated_rejects"),
         fresh_folder(spark, "stream_validated_checkpoint"),
@@ -457,7 +457,7 @@ def stream_clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the feed as a stream, deduplicating across all batches; read the target back."""
     target = fresh_folder(spark, "stream_clean_feed")
     for q in streams.start_clean_feed(
-        read_table_stream(spark, tables_dir, "feed_lines", max_files_per_trigger=1),
+        read_table_stream(spark, tables_dir, "feed_lines"),
         target,
         fresh_folder(spark, "stream_clean_feed_rejects"),
         fresh_folder(spark, "stream_clean_feed_checkpoint"),
@@ -491,7 +491,7 @@ def stream_daily_record_totals(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream raw records into daily totals per source until all have been read."""
     out = fresh_folder(spark, "daily_record_totals")
     streams.start_daily_record_totals(
-        read_table_stream(spark, tables_dir, "raw_records", max_files_per_trigger=1),
+        read_table_stream(spark, tables_dir, "raw_records"),
         out,
         fresh_folder(spark, "daily_record_totals_checkpoint"),
         state_partitions=_state_tasks(spark),

@@ -31,14 +31,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), schemas.TABLES[name])
 
 
-def read_table_stream(
-    spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, *, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Read table ``name`` as a file stream, whether it is one file or a folder of part
-    files: each file is picked up once, in modification order."""
-    reader = spark.readStream.schema(schemas.struct(schemas.TABLES[name]))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files: each file is picked up once, in modification order.
+
+    A micro-batch takes files up to ``max_bytes_per_trigger``, and one at least. Every batch has a
+    fixed cost, so its size is set in bytes: many small files don't make many batches."""
+    reader = spark.readStream.schema(schemas.struct(schemas.TABLES[name])).option("maxBytesPerTrigger", max_bytes_per_trigger)
     # A stream takes a folder or a pattern, not the path of one file; this pattern fits
     # the table's own path alone.
     return conform(reader.parquet(table_path(tables_dir, name)[:-1] + "[t]"), schemas.TABLES[name])
