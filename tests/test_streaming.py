@@ -135,3 +135,14 @@ def test_state_partitions_are_set_for_the_query_only(spark, out_dir):
     rejects_query.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert rows_query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+
+
+def test_state_is_kept_on_disk(spark, out_dir):
+    rows = [(1, '{"value": 3}', T), (1, '{"value": 3}', T), (2, '{"value": 4}', T)]
+    land(spark.createDataFrame(rows, schemas.RAW_RECORDS), f"{out_dir}/in", 1)
+    before = spark.conf.get(streams.STATE_PROVIDER, None)
+    query = streams.start_daily_record_totals(stream(spark, f"{out_dir}/in", schemas.RAW_RECORDS), f"{out_dir}/out", f"{out_dir}/ckpt")
+    query.awaitTermination()
+    assert spark.conf.get(streams.STATE_PROVIDER, None) == before
+    assert all("rocksdbPutCount" in s["customMetrics"] for s in query.lastProgress["stateOperators"])
+    assert [(r.records, int(r.total)) for r in streams.read_daily_record_totals(spark, f"{out_dir}/out").collect()] == [(2, 7)]
