@@ -9,6 +9,7 @@ from feedkit.operators import feed as ops
 from feedkit.operators.records import rejected_records, tag_integer_records
 from feedkit.plans import feed_cleaning, squares
 from feedkit.plans import stock_report as report
+from feedkit.sources.tables import read_table_stream
 from feedkit.streaming import jobs as streams
 from tests.helpers import multiset
 
@@ -137,6 +138,14 @@ def test_state_partitions_are_set_for_the_query_only(spark, out_dir):
     assert rows_query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
 
 
+def test_small_files_share_a_batch(spark, out_dir):
+    df = spark.createDataFrame([(i, i, T) for i in range(40)], schemas.READINGS)
+    land(df, f"{out_dir}/readings.parquet", 5)
+    query = streams.start_non_negative_squares(read_table_stream(spark, out_dir, "readings"), f"{out_dir}/out", f"{out_dir}/ckpt")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [40]
+
+
 def test_state_is_kept_on_disk(spark, out_dir):
     rows = [(1, '{"value": 3}', T), (1, '{"value": 3}', T), (2, '{"value": 4}', T)]
     land(spark.createDataFrame(rows, schemas.RAW_RECORDS), f"{out_dir}/in", 1)
