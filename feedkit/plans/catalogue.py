@@ -107,10 +107,11 @@ def stock_valuation(products: DataFrame, inventory: DataFrame) -> DataFrame:
     stock = inventory.where("stock_quantity > 0").groupBy(warehouse_code().alias("warehouse"), "product_id").agg(
         exact_sum("stock_quantity").alias("units"))
     value = F.coalesce(F.col("units").cast("double") * F.col("offer.price"), F.lit(0.0))
+    # A product has one row per warehouse and one offer, so counting rows counts distinct products.
     return (
         stock.join(offers, "product_id", "left")
         .groupBy("warehouse", F.col("offer").isNotNull().alias("priced"), F.col("offer.category").alias("category"))
-        .agg(F.count_distinct("product_id").alias("products"), F.sum("units").cast(UNITS).alias("units"), F.sum(value).alias("value"))
+        .agg(F.count("product_id").alias("products"), F.sum("units").cast(UNITS).alias("units"), F.sum(value).alias("value"))
     )
 
 

@@ -5,7 +5,7 @@ import pytest
 from feedkit import queries as q
 from feedkit import schemas
 from feedkit.plans import catalogue, feed_calendar
-from tests.helpers import duckdb_rows, multiset
+from tests.helpers import duckdb_rows, multiset, plan_text
 
 CASES = {
     "catalogue_history": (q.catalogue_history, catalogue.CATALOGUE_HISTORY_SQL),
@@ -72,3 +72,7 @@ def test_calendar_fills_gaps_and_keeps_undated_files(spark):
     assert multiset(feed_calendar.feed_calendar(feed).collect()) == multiset([
         (day("2024-03-01"), 2, 1, 1, later), (day("2024-03-02"), 0, 0, 0, None), (day("2024-03-03"), 1, 0, 0, at), (None, 2, 0, 0, at)])
     assert feed_calendar.feed_calendar(feed.limit(0)).collect() == []
+
+
+def test_valuation_keeps_no_list_of_products(spark, tables_dir):
+    assert "distinct" not in plan_text(q.stock_valuation(spark, tables_dir))
