@@ -22,7 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedkit.session import fresh_folder
+from feedkit.operators.partitioning import session_slots
+from feedkit.session import fresh_folder, session_settings
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -32,16 +35,15 @@ def read_landed_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     text, where the feed parser drops it. ``landed_at`` is the file's
     modification time.
     """
-    scanned = (
-        spark.read.option("lineSep", "\n")
-        .text(list(paths) if not isinstance(paths, str) else paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
+    # By default Spark lists each folder in a task of its own, which takes longer than the listing.
+    with session_settings(spark, {LISTING_TASKS: str(4 * session_slots(spark))}):
+        files = spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)
+    scanned = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("pos"),
     )
     folder = fresh_folder(spark, "landed-lines")
     scanned.write.parquet(folder)

@@ -40,7 +40,7 @@ from feedkit.operators.records import rejected_records, tag_integer_records
 from feedkit.plans import feed_cleaning
 from feedkit.plans.squares import negative_squares, non_negative_squares
 from feedkit.plans.stock_report import report_columns
-from feedkit.session import cut_lineage
+from feedkit.session import cut_lineage, session_settings
 from feedkit.sinks.text import render_lines, write_lines
 
 Trigger = Mapping[str, Any]
@@ -64,17 +64,8 @@ def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[Non
     wanted = {} if partitions is None else {SHUFFLE_PARTITIONS: str(partitions)}
     if spark.conf.get(STATE_PROVIDER, None) is None:
         wanted |= ROCKSDB
-    previous = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
+    with session_settings(spark, wanted):
         yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def _start(

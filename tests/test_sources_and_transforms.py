@@ -117,3 +117,20 @@ def test_job_description_is_restored(spark):
         assert sc.getLocalProperty("spark.job.description") == "inner step"
     assert sc.getLocalProperty("spark.job.description") == "outer"
     sc.setLocalProperty("spark.job.description", None)
+
+
+def test_landed_folders_are_listed_by_few_tasks(spark, out_dir):
+    for i in range(40):
+        os.makedirs(f"{out_dir}/in/day={i}")
+        with open(f"{out_dir}/in/day={i}/a.csv", "w") as f:
+            f.write(f"h\n{i}\n")
+    sc = spark.sparkContext
+    sc.setJobGroup("listing", "list and read landed folders")
+    try:
+        lines = read_landed_lines(spark, f"{out_dir}/in")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert sorted(r.line for r in lines.where("line_no = 2").collect()) == sorted(str(i) for i in range(40))
