@@ -192,14 +192,20 @@ def unshared_shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     )
 
 
+def with_sizes(chosen: DataFrame, classes: DataFrame) -> DataFrame:
+    """``chosen`` with the size of each document's set. It is null where a doc_id stands for several
+    texts, which are always compared."""
+    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("doc_id").alias("texts")).where("texts = 1")
+    # The classes are nearly all documents; without the hint Spark broadcasts them while their file is small.
+    return chosen.join(sizes.hint("merge"), "doc_id", "left")
+
+
 def out_of_reach(docs: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
     """Documents (doc_id) of split bands that can't be similar to any other one.
 
     Two sets of n and m shingles reach the threshold only with PERCENT * (n + m) / (100 + PERCENT)
     in common, and m is at least PERCENT % of n and the size of the smallest set of all bands."""
-    # A doc_id that stands for several texts is always compared.
-    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("size"), F.count("doc_id").alias("texts")).where("texts = 1")
-    chosen = saved(rows.groupBy("doc_id").agg(F.min("least").alias("least")).join(sizes, "doc_id", "left"), "apart")
+    chosen = saved(with_sizes(rows.groupBy("doc_id").agg(F.min("least").alias("least")), classes), "apart")
     other = F.greatest(100 * F.col("least"), PERCENT * F.col("size"))
     common = F.col("size") - F.col("unshared")
     return chosen.join(unshared_shingles(docs, chosen.select("doc_id")), "doc_id").where(

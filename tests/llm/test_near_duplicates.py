@@ -88,3 +88,10 @@ def test_bands_are_never_broadcast(spark):
     shared = nd.shared_bands(classes)
     assert shared.count() == 3 * nd.BUCKETS // nd.BAND_ROWS
     assert "Broadcast" not in plan_text(shared)
+
+
+def test_set_sizes_are_never_broadcast(spark):
+    classes = spark.createDataFrame([(1, 9), (2, 7), (2, 8), (3, 5)], "doc_id BIGINT, n_shingles BIGINT")
+    chosen = nd.with_sizes(spark.createDataFrame([(1,), (2,)], "doc_id BIGINT"), classes)
+    assert {(r["doc_id"], r["size"]) for r in chosen.collect()} == {(1, 9), (2, None)}
+    assert "Broadcast" not in plan_text(chosen)
